@@ -1,0 +1,15 @@
+-- Straight-line trend of used disk per cluster and the time it reaches capacity.
+WITH u AS (SELECT cluster, snapshot_ts, count(*) AS used_mb
+           FROM (SELECT DISTINCT * FROM block_list) GROUP BY ALL),
+f AS (SELECT cluster, min(snapshot_ts) AS first FROM u GROUP BY cluster),
+x AS (SELECT u.*, f.first, (epoch_us(u.snapshot_ts) - epoch_us(f.first)) / 86400000000.0 AS x
+      FROM u JOIN f USING (cluster)),
+fit AS (SELECT cluster, first, count(*) AS snapshots, arg_max(used_mb, snapshot_ts) AS used_mb_last,
+               regr_slope(used_mb::DOUBLE, x) AS b, regr_intercept(used_mb::DOUBLE, x) AS a
+        FROM x GROUP BY cluster, first),
+cap AS (SELECT cluster, arg_max(total_disk_space_mb, snapshot_ts) AS capacity_mb FROM polls GROUP BY cluster)
+SELECT fit.cluster, snapshots, used_mb_last, capacity_mb,
+       CASE WHEN snapshots >= 2 THEN b END AS mb_per_day,
+       CASE WHEN snapshots >= 2 AND b > 0 THEN
+         first + to_seconds(CAST(round((capacity_mb - a) / b * 86400.0) AS BIGINT)) END AS full_at
+FROM fit LEFT JOIN cap USING (cluster)

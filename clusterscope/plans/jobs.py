@@ -6,7 +6,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clusterscope.operators import disk as dk
 from clusterscope.operators import query_profiles as qp
+from clusterscope.operators import tables as tb
 from clusterscope.operators import workload as wl
 from clusterscope.sources.telemetry import Telemetry
 
@@ -35,3 +37,47 @@ def query_resource_series(spark: SparkSession, base: str, prefix: str = PREFIX)
 def query_scan_profile(spark: SparkSession, base: str, tz: str = qp.DEFAULT_TZ) -> DataFrame:
     t = Telemetry(spark, base)
     return qp.query_scan_profile(t.clean("wlm_states"), t.clean("scan_log"), tz)
+
+
+def table_scan_stats(spark: SparkSession, base: str) -> DataFrame:
+    t = Telemetry(spark, base)
+    return tb.table_scan_stats(t["tbl_info"], t.clean("scan_log"))
+
+
+def table_profile(spark: SparkSession, base: str) -> DataFrame:
+    t = Telemetry(spark, base)
+    return tb.table_profile(t.clean("tbl_info"), t.clean("scan_log"))
+
+
+def rank_table_usage(spark: SparkSession, base: str, horizon: str = "d1", k: int = 10
+                     ) -> DataFrame:
+    return tb.rank_table_usage(table_profile(spark, base), horizon, k)
+
+
+def unused_tables(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
+    t = Telemetry(spark, base)
+    return tb.unused_tables(t.clean("tbl_info"), t["scan_log"], days)
+
+
+def table_maintenance_candidates(spark: SparkSession, base: str) -> DataFrame:
+    t = Telemetry(spark, base)
+    return tb.table_maintenance_candidates(t.clean("tbl_info"))
+
+
+def schema_disk_usage(spark: SparkSession, base: str) -> DataFrame:
+    t = Telemetry(spark, base)
+    return dk.schema_disk_usage(t["tbl_perm"], t.clean("block_list"), t["catalog"])
+
+
+def table_growth(spark: SparkSession, base: str) -> DataFrame:
+    return dk.table_growth(Telemetry(spark, base).clean("block_list"))
+
+
+def orphan_blocks(spark: SparkSession, base: str) -> DataFrame:
+    t = Telemetry(spark, base)
+    return dk.orphan_blocks(t.clean("block_list"), t["tbl_perm"])
+
+
+def disk_full_forecast(spark: SparkSession, base: str) -> DataFrame:
+    t = Telemetry(spark, base)
+    return dk.disk_full_forecast(t.clean("block_list"), t["polls"])

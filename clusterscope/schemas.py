@@ -113,17 +113,6 @@ EVENT_TIME: dict[str, str] = {
     "bcast_log": "logged_ts", "explain_log": "logged_ts", "hw_samples": "ts",
 }
 
-# Key columns under which rows of a relation are exact copies of each other, where the
-# export guarantees one; relations without an entry are deduplicated on the whole row.
-COPY_KEYS: dict[str, tuple[str, ...]] = {
-    "polls": ("cluster", "snapshot_ts"),
-    "wlm_states": ("cluster", "snapshot_ts", "query"),
-    "catalog": ("cluster", "kind", "oid", "snapshot_ts"),
-    "tbl_perm": ("cluster", "id", "slice", "snapshot_ts"),
-    "tbl_info": ("cluster", "snapshot_ts", "table_id"),
-    "explain_log": ("cluster", "nodeid", "query"),
-}
-
 # The ten hardware metrics a warehouse node reports, each with its unit, in the order the
 # collector requests them.
 HARDWARE_METRICS: tuple[tuple[str, str], ...] = (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clusterscope.schemas import COPY_KEYS, SCHEMAS
+from clusterscope.schemas import SCHEMAS
 
 
 def relation_path(base: str, relation: str) -> str:
@@ -32,16 +32,12 @@ def read_telemetry(spark: SparkSession, relation: str, path: str, stream: bool =
     return reader.load(path)
 
 
-def exact_rows(df: DataFrame, relation: str | None = None) -> DataFrame:
+def exact_rows(df: DataFrame) -> DataFrame:
     """Drop rows that are exact copies of another row.
 
-    Where the export guarantees that rows equal on a key are copies, the key alone is
-    hashed; otherwise the whole row is. Either way a map-side partial aggregate collapses
-    copies before the shuffle, so a large group of copies does not land on one task whole.
+    The whole row is the key. A map-side partial aggregate collapses copies before the
+    shuffle, so even a large group of copies does not reach one task whole.
     """
-    keys = COPY_KEYS.get(relation or "")
-    if keys and all(k in df.columns for k in keys):
-        return df.dropDuplicates(list(keys))
     return df.dropDuplicates()
 
 
@@ -64,7 +60,7 @@ class Telemetry:
         return self._raw[relation]
 
     def clean(self, relation: str) -> DataFrame:
-        return exact_rows(self[relation], relation)
+        return exact_rows(self[relation])
 
 
 def read_system_table(spark: SparkSession, relation: str, cluster: str, snapshot_ts,
