@@ -7,9 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clusterscope.operators import disk as dk
+from clusterscope.operators import hardware as hw
 from clusterscope.operators import query_profiles as qp
 from clusterscope.operators import tables as tb
 from clusterscope.operators import workload as wl
+from clusterscope.plans.storage import materialize
+from clusterscope.sinks.export import write_gauges
 from clusterscope.sources.telemetry import Telemetry
 
 PREFIX = "redshift"
@@ -81,3 +84,53 @@ def orphan_blocks(spark: SparkSession, base: str) -> DataFrame:
 def disk_full_forecast(spark: SparkSession, base: str) -> DataFrame:
     t = Telemetry(spark, base)
     return dk.disk_full_forecast(t.clean("block_list"), t["polls"])
+
+
+def expected_hardware_series(spark: SparkSession, base: str) -> DataFrame:
+    return hw.expected_hardware_series(Telemetry(spark, base)["polls"])
+
+
+def hardware_minute_avg(spark: SparkSession, base: str) -> DataFrame:
+    t = Telemetry(spark, base)
+    return hw.hardware_minute_avg(t.clean("hw_samples"), t["polls"])
+
+
+def hardware_gauge_export(spark: SparkSession, base: str, prefix: str = PREFIX,
+                          target: str | None = None) -> DataFrame:
+    """Hardware gauges of every poll; with ``target``, also written there as gauge lines.
+    Expected series without data are reported by ``missing_hardware_series`` instead."""
+    t = Telemetry(spark, base)
+    gauges = hw.hardware_gauges(hw.hardware_at_poll(t.clean("hw_samples"), t["polls"]), prefix)
+    if target is not None:
+        gauges = materialize(gauges, f"{target}/table")
+        write_gauges(gauges, f"{target}/gauges")
+    return gauges
+
+
+def missing_hardware_series(spark: SparkSession, base: str) -> DataFrame:
+    t = Telemetry(spark, base)
+    return hw.missing_hardware_series(
+        t["polls"], hw.hardware_at_poll(t.clean("hw_samples"), t["polls"]))
+
+
+def hardware_hourly_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return hw.hardware_hourly_rollup(Telemetry(spark, base).clean("hw_samples"))
+
+
+def node_cpu_imbalance(spark: SparkSession, base: str) -> DataFrame:
+    return hw.node_cpu_imbalance(hardware_minute_avg(spark, base))
+
+
+def hardware_metric_outliers(spark: SparkSession, base: str, z: float = 4.0) -> DataFrame:
+    return hw.hardware_metric_outliers(hardware_minute_avg(spark, base), z)
+
+
+def cpu_vs_concurrency(spark: SparkSession, base: str) -> DataFrame:
+    t = Telemetry(spark, base)
+    at_poll = hw.hardware_at_poll(t.clean("hw_samples"), t["polls"])
+    return hw.cpu_vs_concurrency(t["polls"], t.clean("wlm_states"), at_poll)
+
+
+def stray_samples(spark: SparkSession, base: str) -> DataFrame:
+    t = Telemetry(spark, base)
+    return hw.stray_samples(t.clean("hw_samples"), t["polls"])
