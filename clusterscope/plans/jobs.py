@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clusterscope.operators import disk as dk
 from clusterscope.operators import hardware as hw
+from clusterscope.operators import logs as lg
 from clusterscope.operators import query_profiles as qp
 from clusterscope.operators import tables as tb
 from clusterscope.operators import workload as wl
@@ -134,3 +135,77 @@ def cpu_vs_concurrency(spark: SparkSession, base: str) -> DataFrame:
 def stray_samples(spark: SparkSession, base: str) -> DataFrame:
     t = Telemetry(spark, base)
     return hw.stray_samples(t.clean("hw_samples"), t["polls"])
+
+
+def sql_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    return lg.sql_fingerprints(Telemetry(spark, base)["recents"])
+
+
+def statement_type_mix(spark: SparkSession, base: str) -> DataFrame:
+    return lg.statement_type_mix(Telemetry(spark, base)["recents"])
+
+
+def plan_operator_mix(spark: SparkSession, base: str) -> DataFrame:
+    return lg.plan_operator_mix(Telemetry(spark, base).clean("explain_log"))
+
+
+def broadcast_heavy_queries(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    t = Telemetry(spark, base)
+    return lg.broadcast_heavy_queries(t.clean("bcast_log"), t.clean("explain_log"), k)
+
+
+def query_scan_summary(spark: SparkSession, base: str) -> DataFrame:
+    return lg.query_scan_summary(Telemetry(spark, base).clean("scan_log"))
+
+
+def concurrency_timeline(spark: SparkSession, base: str) -> DataFrame:
+    return lg.concurrency_timeline(query_scan_summary(spark, base))
+
+
+def distinct_active_users(spark: SparkSession, base: str) -> DataFrame:
+    return lg.distinct_active_users(Telemetry(spark, base)["scan_log"])
+
+
+def user_workload_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = Telemetry(spark, base)
+    return lg.user_workload_summary(t.clean("scan_log"), t["catalog"])
+
+
+def deleted_user_activity(spark: SparkSession, base: str) -> DataFrame:
+    t = Telemetry(spark, base)
+    return lg.deleted_user_activity(t.clean("scan_log"), t["explain_log"], t["catalog"])
+
+
+def disk_spill_queries(spark: SparkSession, base: str) -> DataFrame:
+    t = Telemetry(spark, base)
+    return lg.disk_spill_queries(t.clean("query_steps"), t["catalog"])
+
+
+def query_lifetimes(spark: SparkSession, base: str) -> DataFrame:
+    return lg.query_lifetimes(Telemetry(spark, base)["wlm_states"])
+
+
+def queue_wait_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    return lg.queue_wait_percentiles(Telemetry(spark, base)["wlm_states"])
+
+
+def poll_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return lg.poll_coverage(Telemetry(spark, base)["polls"])
+
+
+def collector_runs(spark: SparkSession, base: str) -> DataFrame:
+    return lg.collector_runs(Telemetry(spark, base)["polls"])
+
+
+def cluster_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = Telemetry(spark, base)
+    return lg.cluster_daily_summary(t["polls"], t.clean("wlm_states"), t.clean("scan_log"),
+                                    t.clean("hw_samples"), t.clean("block_list"))
+
+
+def user_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return lg.user_sessions(Telemetry(spark, base)["recents"])
+
+
+def heavy_hitter_tables(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    return lg.heavy_hitter_tables(Telemetry(spark, base).clean("scan_log"), k)
