@@ -5,15 +5,19 @@ operator modules."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clusterscope.operators import disk as dk
 from clusterscope.operators import hardware as hw
+from clusterscope.operators import history as hs
 from clusterscope.operators import logs as lg
+from clusterscope.operators import metrics as mt
 from clusterscope.operators import query_profiles as qp
 from clusterscope.operators import tables as tb
 from clusterscope.operators import workload as wl
-from clusterscope.plans.storage import materialize
-from clusterscope.sinks.export import write_gauges
+from clusterscope.functions.columns import epoch_seconds
+from clusterscope.plans.storage import job_dir, materialize
+from clusterscope.sinks.export import write_datapoints, write_gauges, write_history
 from clusterscope.sources.telemetry import Telemetry
 
 PREFIX = "redshift"
@@ -209,3 +213,156 @@ def user_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def heavy_hitter_tables(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     return lg.heavy_hitter_tables(Telemetry(spark, base).clean("scan_log"), k)
+
+
+# ---------------------------------------------------------------------------------------
+# Exports and history tables. Jobs with a ``target`` write there; without one they write
+# to a new folder under the session's shared checkpoint folder.
+
+
+def _target(spark: SparkSession, target: str | None, name: str) -> str:
+    return target if target is not None else job_dir(spark, name)
+
+
+def workload_gauge_export(spark: SparkSession, base: str, prefix: str = PREFIX,
+                          target: str | None = None) -> DataFrame:
+    """Session and queue gauges of every poll with zero defaults for empty metrics,
+    written as one gauge line per row under ``target/gauges``."""
+    t = Telemetry(spark, base)
+    rows = mt.workload_metric_rows(t["polls"], t.clean("recents"), t.clean("wlm_states"))
+    out = _target(spark, target, "workload_gauges")
+    gauges = materialize(mt.to_gauges(rows, prefix), f"{out}/table")
+    write_gauges(gauges, f"{out}/gauges")
+    return gauges
+
+
+def disk_usage_rows(t: Telemetry, prefix: str) -> DataFrame:
+    """Disk megabytes and capacity share per schema at every storage snapshot, with a
+    ``default`` row for snapshots where no table qualifies, named and tagged for export."""
+    usage = dk.schema_disk_usage(t["tbl_perm"], t.clean("block_list"), t["catalog"])
+    snaps = t["tbl_perm"].select("cluster", "snapshot_ts").distinct()
+    empty = snaps.join(usage, ["cluster", "snapshot_ts"], "left_anti").select(
+        "cluster", "snapshot_ts", F.lit("default").alias("schema"),
+        F.lit(0).cast("bigint").alias("mbytes"), F.lit(0.0).alias("pct"),
+        F.lit(True).alias("_default"))
+    rows = dk.schema_disk_pct(usage, t["polls"]).withColumn(
+        "_default", F.lit(False)).unionByName(empty)
+    cluster_tag = [F.lit("ClusterIdentifier"), F.col("cluster")]
+    tags = F.when(F.col("_default"), F.create_map(*cluster_tag)).otherwise(
+        F.create_map(*cluster_tag, F.lit("schema"), F.col("schema")))
+    return rows.select(
+        "cluster", "snapshot_ts", "schema", "mbytes", "pct",
+        F.concat_ws(".", F.lit(prefix), F.lit("DiskSchemaUsage"), "schema", "cluster")
+        .alias("name"), epoch_seconds("snapshot_ts").alias("epoch"), tags.alias("tags"))
+
+
+def disk_gauge_export(spark: SparkSession, base: str, prefix: str = PREFIX,
+                      target: str | None = None) -> DataFrame:
+    """Schema disk use at every storage snapshot, written as gauge lines and as tagged
+    JSON datapoints."""
+    out = _target(spark, target, "disk_gauges")
+    table = materialize(disk_usage_rows(Telemetry(spark, base), prefix), f"{out}/table")
+    write_gauges(table.select("cluster", "snapshot_ts", "name", F.col("pct").alias("value")),
+                 f"{out}/gauges")
+    write_datapoints(table.select(F.concat_ws(".", F.lit(prefix), F.lit("DiskSchemaUsage"))
+                                  .alias("metric"), F.col("epoch").alias("timestamp"),
+                                  F.col("pct").alias("value"), "tags"), f"{out}/datapoints")
+    return table
+
+
+def _profiles(t: Telemetry, until=None) -> DataFrame:
+    wlm, steps = t.clean("wlm_states"), t.clean("query_steps")
+    catalog, bcast, plan = t["catalog"], t.clean("bcast_log"), t["explain_log"]
+    if until is not None:
+        wlm = hs.restrict_to_time(wlm, "snapshot_ts", until)
+        steps = hs.restrict_to_time(steps, "snapshot_ts", until)
+        catalog = hs.restrict_to_time(catalog, "snapshot_ts", until)
+        bcast = hs.restrict_to_time(bcast, "logged_ts", until)
+        plan = hs.restrict_to_time(plan, "logged_ts", until)
+    return qp.query_profile(wlm, steps, catalog, bcast, plan)
+
+
+def _stored(spark: SparkSession, history: DataFrame, path: str, columns) -> DataFrame:
+    write_history(history, path)
+    return spark.read.parquet(path).select(*columns)
+
+
+def query_history_refresh(spark: SparkSession, base: str, target: str | None = None,
+                          until=None) -> DataFrame:
+    """Fold every poll's filled query profile into one row per query, mark queries no
+    longer seen as Done and store the table (replaced on rerun)."""
+    t = Telemetry(spark, base)
+    history = hs.mark_done(hs.query_history(qp.fill_query_profile(_profiles(t, until))))
+    out = _target(spark, target, "query_history")
+    return _stored(spark, history, out, hs.QUERY_HISTORY_COLUMNS)
+
+
+def query_history_as_of(spark: SparkSession, base: str,
+                        until: str = "2026-03-20 00:00:00") -> DataFrame:
+    """The query history as it stood at ``until``: only polls and log rows up to then."""
+    t = Telemetry(spark, base)
+    history = hs.mark_done(hs.query_history(qp.fill_query_profile(_profiles(t, until))))
+    return history.select(*hs.QUERY_HISTORY_COLUMNS)
+
+
+def mark_done(spark: SparkSession, base: str, use_polls: bool = True) -> DataFrame:
+    """Close history rows of queries the newest poll no longer shows; with ``use_polls``
+    the cluster's latest poll counts, so empty polls close queries too."""
+    t = Telemetry(spark, base)
+    history = hs.query_history(qp.fill_query_profile(_profiles(t)))
+    done = hs.mark_done(history, t["polls"] if use_polls else None)
+    return done.select("cluster", "query_id", "state", "last_modified_on")
+
+
+def table_history_refresh(spark: SparkSession, base: str, target: str | None = None,
+                          keep: str = "last") -> DataFrame:
+    """Fold every table-statistics poll's profile, NULLs filled with the sentinel, into
+    one row per schema and table and store it; keys are never deleted."""
+    t = Telemetry(spark, base)
+    profiles = tb.fill_table_profile(tb.table_profile(t.clean("tbl_info"), t.clean("scan_log")))
+    history = hs.table_history(profiles, keep)
+    out = _target(spark, target, "table_history")
+    return _stored(spark, history, out, history.columns)
+
+
+def scan_history_refresh(spark: SparkSession, base: str, target: str | None = None,
+                         mode: str = "upsert") -> DataFrame:
+    """Fold every poll's scan profile of running queries into one row per query, table
+    and queue and store it."""
+    t = Telemetry(spark, base)
+    profiles = qp.query_scan_profile(t.clean("wlm_states"), t.clean("scan_log"))
+    history = hs.scan_history(profiles, mode)
+    out = _target(spark, target, "scan_history")
+    return _stored(spark, history, out, hs.SCAN_HISTORY_COLUMNS)
+
+
+def sample_by_cadence(spark: SparkSession, base: str, relation: str = "tbl_info",
+                      period: int = 1000) -> DataFrame:
+    t = Telemetry(spark, base)
+    return hs.sample_by_cadence(t[relation], t["polls"], period)
+
+
+def carry_forward(spark: SparkSession, base: str, relation: str = "wlm_states") -> DataFrame:
+    t = Telemetry(spark, base)
+    return hs.carry_forward(t[relation], t["polls"], statement=relation)
+
+
+def metric_feed(spark: SparkSession, base: str, prefix: str = PREFIX) -> DataFrame:
+    """Every metric family of every poll in one long table labelled with its sinks."""
+    t = Telemetry(spark, base)
+    workload = mt.workload_metric_rows(t["polls"], t.clean("recents"), t.clean("wlm_states"))
+    workload_g = mt.to_gauges(workload, prefix).join(
+        workload.select("cluster", "snapshot_ts", F.col("metric").alias("family"),
+                        F.concat_ws(".", F.lit(prefix), "metric", "key", "cluster")
+                        .alias("name")), ["cluster", "snapshot_ts", "name"])
+    resources = qp.query_resource_series(_profiles(t), prefix)
+    disk = disk_usage_rows(t, prefix).select("cluster", "snapshot_ts", "name",
+                                             F.col("pct").alias("value"))
+    hardware = hw.hardware_gauges(hw.hardware_at_poll(t.clean("hw_samples"), t["polls"]),
+                                  prefix).withColumnRenamed("metric", "family")
+    return mt.metric_feed([
+        (workload_g, None, ["gauge"]),
+        (resources, "QueryLevelMetrics", ["gauge"]),
+        (disk, "DiskSchemaUsage", ["gauge", "datapoint"]),
+        (hardware, None, ["gauge"]),
+    ])
