@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clusterscope.operators import clustering as cl
 from clusterscope.operators import disk as dk
 from clusterscope.operators import hardware as hw
 from clusterscope.operators import history as hs
@@ -366,3 +367,8 @@ def metric_feed(spark: SparkSession, base: str, prefix: str = PREFIX) -> DataFra
         (disk, "DiskSchemaUsage", ["gauge", "datapoint"]),
         (hardware, None, ["gauge"]),
     ])
+
+
+def workload_groups(spark: SparkSession, base: str, k: int = 8) -> DataFrame:
+    """Queries partitioned into ``k`` workload groups by scan volume, duration, breadth."""
+    return cl.workload_groups(query_scan_summary(spark, base), k)
