@@ -19,6 +19,7 @@ from clusterscope.operators import workload as wl
 from clusterscope.functions.columns import epoch_seconds
 from clusterscope.plans.storage import job_dir, materialize
 from clusterscope.sinks.export import write_datapoints, write_gauges, write_history
+from clusterscope.sources import ingest as ig
 from clusterscope.sources.telemetry import Telemetry
 
 PREFIX = "redshift"
@@ -372,3 +373,8 @@ def metric_feed(spark: SparkSession, base: str, prefix: str = PREFIX) -> DataFra
 def workload_groups(spark: SparkSession, base: str, k: int = 8) -> DataFrame:
     """Queries partitioned into ``k`` workload groups by scan volume, duration, breadth."""
     return cl.workload_groups(query_scan_summary(spark, base), k)
+
+
+def ingest_telemetry(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Validate and clean all twelve relations of the export at ``base`` into ``target``."""
+    return ig.ingest_telemetry(spark, base, _target(spark, target, "ingest"))
