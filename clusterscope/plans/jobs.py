@@ -21,6 +21,7 @@ from clusterscope.plans.storage import job_dir, materialize
 from clusterscope.sinks.export import write_datapoints, write_gauges, write_history
 from clusterscope.sources import ingest as ig
 from clusterscope.sources.telemetry import Telemetry
+from clusterscope.streaming import streams as st
 
 PREFIX = "redshift"
 
@@ -378,3 +379,48 @@ def workload_groups(spark: SparkSession, base: str, k: int = 8) -> DataFrame:
 def ingest_telemetry(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Validate and clean all twelve relations of the export at ``base`` into ``target``."""
     return ig.ingest_telemetry(spark, base, _target(spark, target, "ingest"))
+
+
+# ---------------------------------------------------------------------------------------
+# Streams. Each runs over the files in ``base`` until they are consumed (availableNow),
+# keeping progress in a checkpoint, and returns the stored result.
+
+
+def metrics_stream(spark: SparkSession, base: str, prefix: str = PREFIX,
+                   target: str | None = None) -> DataFrame:
+    out = _target(spark, target, "metrics_stream")
+    st.metrics_stream(spark, base, base, f"{out}/sink", f"{out}/checkpoint", prefix)
+    return st.metrics_stream_result(spark, f"{out}/sink")
+
+
+def history_stream(spark: SparkSession, base: str, kind: str = "query",
+                   target: str | None = None) -> DataFrame:
+    out = _target(spark, target, f"history_stream_{kind}")
+    st.history_stream(spark, base, base, f"{out}/sink", f"{out}/checkpoint", kind)
+    return st.history_stream_result(spark, f"{out}/sink", kind)
+
+
+def hardware_stream(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    out = _target(spark, target, "hardware_stream")
+    st.hardware_stream(spark, base, Telemetry(spark, base)["polls"], f"{out}/sink",
+                       f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/sink")
+
+
+def cpu_sliding_stream(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    out = _target(spark, target, "cpu_sliding_stream")
+    st.cpu_sliding_stream(spark, base, f"{out}/sink", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/sink")
+
+
+def long_query_alerts(spark: SparkSession, base: str, limit_us: int = 1_800_000_000,
+                      target: str | None = None) -> DataFrame:
+    out = _target(spark, target, "long_query_alerts")
+    st.long_query_alerts(spark, base, f"{out}/sink", f"{out}/checkpoint", limit_us)
+    return st.long_query_alerts_result(spark, f"{out}/sink")
+
+
+def scan_hourly_stream(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    out = _target(spark, target, "scan_hourly_stream")
+    st.scan_hourly_stream(spark, base, f"{out}/sink", f"{out}/checkpoint")
+    return st.scan_hourly_result(spark, f"{out}/sink")

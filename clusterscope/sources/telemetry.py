@@ -18,20 +18,34 @@ def relation_path(base: str, relation: str) -> str:
 
 
 def read_telemetry(spark: SparkSession, relation: str, path: str, stream: bool = False,
-                   fmt: str = "parquet", options: Mapping[str, str] | None = None) -> DataFrame:
+                   fmt: str = "parquet", options: Mapping[str, str] | None = None,
+                   file_glob: str | None = None) -> DataFrame:
     """Read one telemetry relation under its declared schema.
 
-    ``stream=True`` returns a streaming DataFrame over the same files; file streams need
-    a declared schema, which is why every relation has one.
+    ``stream=True`` returns a streaming DataFrame over the files of the folder ``path``
+    (file streams watch folders and need a declared schema); ``file_glob`` restricts the
+    files picked up, e.g. ``scan_log*.parquet``.
     """
     schema: StructType = SCHEMAS[relation]
     reader = spark.readStream if stream else spark.read
     reader = reader.format(fmt).schema(schema)
     if options:
         reader = reader.options(**options)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     return reader.load(path)
 
 
+def read_telemetry_stream(spark: SparkSession, relation: str, folder: str,
+                          file_glob: str | None = None, max_files: int | None = None
+                          ) -> DataFrame:
+    """Streaming read of a relation's files in ``folder`` (by default the files named
+    ``<relation>*.parquet``), at most ``max_files`` new files per micro-batch."""
+    opts = {"maxFilesPerTrigger": str(max_files)} if max_files else None
+    return read_telemetry(spark, relation, folder, stream=True, options=opts,
+                          file_glob=file_glob or f"{relation}*.parquet")
+
+
 def exact_rows(df: DataFrame) -> DataFrame:
     """Drop rows that are exact copies of another row.
 
