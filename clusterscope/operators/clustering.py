@@ -31,6 +31,7 @@ def workload_features(summary: DataFrame) -> DataFrame:
     raw = summary.select("cluster", "query",
                          F.log10(1 + F.col("rows_scanned").cast("double")).alias("f1"),
                          F.log10(1 + secs).alias("f2"), F.col("tables").cast("double").alias("f3"))
+    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
     stats = raw.agg(*[F.avg(f).alias(f"m_{f}") for f in FEATURES],
                     *[F.stddev_pop(f).alias(f"s_{f}") for f in FEATURES]).first()
     cols = []
@@ -50,9 +51,22 @@ def _assign(points: DataFrame, centroids: list[tuple[float, float, float]]) -> D
     ).withColumn("distance", F.array_min("_d")).drop("_d")
 
 
+def _group_means(assigned: DataFrame, k: int) -> dict[int, tuple[float, ...]]:
+    """Mean features per non-empty group in one global aggregate (a single small result
+    row, no shuffle by group)."""
+    aggs = []
+    for g in range(k):
+        member = F.col("group_id") == g
+        aggs.append(F.count_if(member).alias(f"n{g}"))
+        aggs += [F.avg(F.when(member, F.col(f))).alias(f"{f}_{g}") for f in FEATURES]
+    row = assigned.agg(*aggs).first()
+    return {g: tuple(row[f"{f}_{g}"] for f in FEATURES) for g in range(k) if row[f"n{g}"] > 0}
+
+
 def _initial_centroids(points: DataFrame, k: int, seed: int) -> list[tuple[float, ...]]:
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="_v").transform(points)
-    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=20, initSteps=2).fit(vec)
+    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=100, tol=1e-12,
+                   initSteps=2).fit(vec)
     return [tuple(float(x) for x in c) for c in model.clusterCenters()]
 
 
@@ -62,15 +76,13 @@ def workload_groups(summary: DataFrame, k: int = 8, seed: int = 7, max_iter: int
 
     Returns ``(cluster, query, group_id, c1, c2, c3, distance)``.
     """
-    points = workload_features(summary).persist(StorageLevel.MEMORY_AND_DISK)
+    points = workload_features(summary)
     centroids = _initial_centroids(points, k, seed)
     # Fewer distinct centres than k: the copies start empty and are reseeded below.
     centroids += [centroids[0]] * (k - len(centroids))
     for _ in range(max_iter):
         assigned = _assign(points, centroids)
-        means = {r["group_id"]: (r["f1"], r["f2"], r["f3"]) for r in
-                 assigned.groupBy("group_id").agg(*[F.avg(f).alias(f) for f in FEATURES])
-                 .collect()}
+        means = _group_means(assigned, len(centroids))
         new = list(centroids)
         for g, c in means.items():
             new[g] = c

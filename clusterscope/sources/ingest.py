@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,10 +78,16 @@ def ingest_relation(spark: SparkSession, relation: str, source: str, target: str
 
 
 def ingest_telemetry(spark: SparkSession, source: str, target: str,
-                     relations: Iterable[str] = TELEMETRY_TABLES) -> DataFrame:
+                     relations: Iterable[str] = TELEMETRY_TABLES, parallel: int = 4
+                     ) -> DataFrame:
     """Validate, quarantine, deduplicate and write each relation; returns one summary row
-    per relation: rows read, bad, dropped as exact copies, and written."""
-    stats = [ingest_relation(spark, r, source, target) for r in relations]
+    per relation: rows read, bad, dropped as exact copies, and written.
+
+    Relations are submitted from ``parallel`` driver threads, so small relations share
+    the cluster instead of queueing behind large ones.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        stats = list(pool.map(lambda r: ingest_relation(spark, r, source, target), relations))
     return spark.createDataFrame(
         stats, "table string, rows_read bigint, rows_bad bigint, rows_repeated bigint, "
                "rows_written bigint")
