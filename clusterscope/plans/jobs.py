@@ -17,6 +17,7 @@ from clusterscope.operators import query_profiles as qp
 from clusterscope.operators import tables as tb
 from clusterscope.operators import workload as wl
 from clusterscope.functions.columns import epoch_seconds
+from clusterscope.plans import poll_cycle as pc
 from clusterscope.plans.storage import job_dir, materialize
 from clusterscope.sinks.export import write_datapoints, write_gauges, write_history
 from clusterscope.sources import ingest as ig
@@ -424,3 +425,9 @@ def scan_hourly_stream(spark: SparkSession, base: str, target: str | None = None
     out = _target(spark, target, "scan_hourly_stream")
     st.scan_hourly_stream(spark, base, f"{out}/sink", f"{out}/checkpoint")
     return st.scan_hourly_result(spark, f"{out}/sink")
+
+
+def poll_cycle(spark: SparkSession, base: str, prefix: str = PREFIX,
+               target: str | None = None) -> DataFrame:
+    """Every collection path for all polls of the export; one row per output written."""
+    return pc.run_poll_cycle(spark, base, _target(spark, target, "poll_cycle"), prefix)
