@@ -55,8 +55,8 @@ SCHEMAS: dict[str, StructType] = {
         ("blocknum", L), ("num_values", L),
     ),
     "tbl_info": _schema(
-        ("cluster", S), ("snapshot_ts", TS), ("database", S), ("schema", S), ("table_id", L),
-        ("table", S), ("encoded", S), ("diststyle", S), ("sortkey1", S), ("size", L),
+        ("cluster", S), ("snapshot_ts", TS), ("database", S), ("schema", S), ("table", S),
+        ("table_id", L), ("encoded", S), ("diststyle", S), ("sortkey1", S), ("size", L),
         ("pct_used", D), ("unsorted", D), ("stats_off", D), ("tbl_rows", L),
         ("skew_sortkey1", D), ("skew_rows", D),
     ),
