@@ -92,3 +92,11 @@ def hardware_metric_array() -> Column:
 def matches_inner_broadcast(c: str | Column) -> Column:
     """Plan node text matches ``%DS_BCAST_INNER%`` with ``_`` as a one-character wildcard."""
     return col(c).like("%DS_BCAST_INNER%")
+
+
+def per_cluster(df):
+    """Mark a table with one row per cluster for broadcasting. Its size is bounded by the
+    number of clusters, however large the telemetry grows, and joining a large relation
+    to it on ``cluster`` alone without broadcasting would send a whole cluster to one
+    task."""
+    return F.broadcast(df)
