@@ -22,6 +22,7 @@ from clusterscope.plans.storage import job_dir, materialize
 from clusterscope.sinks.export import write_datapoints, write_gauges, write_history
 from clusterscope.sources import ingest as ig
 from clusterscope.sources.telemetry import Telemetry
+from clusterscope.streaming import concurrency as cc
 from clusterscope.streaming import streams as st
 
 PREFIX = "redshift"
@@ -431,3 +432,11 @@ def poll_cycle(spark: SparkSession, base: str, prefix: str = PREFIX,
                target: str | None = None) -> DataFrame:
     """Every collection path for all polls of the export; one row per output written."""
     return pc.run_poll_cycle(spark, base, _target(spark, target, "poll_cycle"), prefix)
+
+
+def concurrency_cpu_stream(spark: SparkSession, base: str,
+                           target: str | None = None) -> DataFrame:
+    out = _target(spark, target, "concurrency_cpu_stream")
+    cc.concurrency_cpu_stream(spark, base, Telemetry(spark, base)["polls"], f"{out}/sink",
+                              f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/sink")

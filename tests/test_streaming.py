@@ -156,3 +156,31 @@ def test_scan_hourly_stream_equals_batch(spark, base):
                count(DISTINCT query), CAST(sum("rows") AS BIGINT)
         FROM (SELECT DISTINCT * FROM scan_log) GROUP BY ALL""").fetchall()
     assert_rows_equal(got, want)
+
+
+def test_concurrency_cpu_stream_equals_batch(spark):
+    import datetime as dt
+
+    folder = os.path.join(data_root(), "sf0.01")
+    got = {(r.cluster, r.snapshot_ts): r for r in jobs.concurrency_cpu_stream(spark, folder)
+           .collect()}
+    con = duck_for(folder)
+    with_rows = {tuple(r) for r in con.execute(
+        "SELECT DISTINCT cluster, snapshot_ts FROM wlm_states").fetchall()}
+    batch = {(r.cluster, r.snapshot_ts): r for r in jobs.cpu_vs_concurrency(spark, folder)
+             .collect() if (r.cluster, r.snapshot_ts) in with_rows}
+    wm = min(con.execute("SELECT max(ts) FROM hw_samples").fetchone()[0],
+             con.execute("SELECT max(snapshot_ts) FROM wlm_states").fetchone()[0]) \
+        - dt.timedelta(minutes=10)
+    assert set(got) <= set(batch)
+    for key, want in batch.items():
+        closes = key[1].replace(second=0, microsecond=0) + dt.timedelta(minutes=10)
+        if closes < wm:
+            assert key in got
+        if key in got:
+            r = got[key]
+            assert (r.running, r.queued, r.nodes_reporting) == (
+                want.running, want.queued, want.nodes_reporting)
+            assert (r.mean_cpu is None) == (want.mean_cpu is None)
+            if r.mean_cpu is not None:
+                assert abs(r.mean_cpu - want.mean_cpu) <= 1e-9 * max(1.0, abs(want.mean_cpu))
