@@ -440,3 +440,24 @@ def concurrency_cpu_stream(spark: SparkSession, base: str,
     cc.concurrency_cpu_stream(spark, base, Telemetry(spark, base)["polls"], f"{out}/sink",
                               f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/sink")
+
+
+def running_queries_by_user(spark: SparkSession, base: str) -> DataFrame:
+    """Running statements per poll and right-trimmed user name."""
+    return wl.running_queries_by_user(Telemetry(spark, base).clean("recents"))
+
+
+def query_step_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Working memory (GB) and disk-based steps per poll, query and user name."""
+    t = Telemetry(spark, base)
+    return qp.query_step_usage(t.clean("query_steps"), t["catalog"])
+
+
+def table_disk_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Disk megabytes per storage snapshot and table id."""
+    return dk.table_disk_usage(Telemetry(spark, base).clean("block_list"))
+
+
+def table_health(spark: SparkSession, base: str) -> DataFrame:
+    """Health figures of every table at each table-statistics poll."""
+    return tb.table_health(Telemetry(spark, base).clean("tbl_info"))
