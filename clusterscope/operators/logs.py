@@ -276,15 +276,21 @@ def cluster_daily_summary(polls: DataFrame, wlm: DataFrame, scans: DataFrame,
 
 def user_sessions(recents: DataFrame, idle_minutes: int = 30) -> DataFrame:
     """Each user's statements grouped into sessions separated by more than
-    ``idle_minutes`` of inactivity.
+    ``idle_minutes`` of inactivity; a statement is named by its smallest user name."""
+    s = statements(recents).where(F.col("user_name").isNotNull()).select(
+        "cluster", "pid", "starttime", "user_name")
+    return sessions_from_statements(s, idle_minutes)
+
+
+def sessions_from_statements(stmts: DataFrame, idle_minutes: int = 30) -> DataFrame:
+    """Sessions from ``(cluster, user_name, starttime)`` statement rows.
 
     Sessions are first cut within each user-hour, then the per-hour pieces are joined
     across hour boundaries. The second window sees at most two pieces per hour of a
     user's activity, so a very busy user never puts all statements into one task.
     """
     gap = F.expr(f"INTERVAL {int(idle_minutes)} MINUTES")
-    s = (statements(recents).where(F.col("user_name").isNotNull())
-         .select("cluster", "user_name", "starttime", hour_of("starttime").alias("_hour")))
+    s = stmts.select("cluster", "user_name", "starttime", hour_of("starttime").alias("_hour"))
     w1 = Window.partitionBy("cluster", "user_name", "_hour").orderBy("starttime")
     cut1 = F.coalesce(F.col("starttime") - F.lag("starttime").over(w1) > gap, F.lit(False))
     pieces = (s.withColumn("_piece", F.sum(cut1.cast("int")).over(

@@ -184,3 +184,15 @@ def test_concurrency_cpu_stream_equals_batch(spark):
             assert (r.mean_cpu is None) == (want.mean_cpu is None)
             if r.mean_cpu is not None:
                 assert abs(r.mean_cpu - want.mean_cpu) <= 1e-9 * max(1.0, abs(want.mean_cpu))
+
+
+def test_user_sessions_stream_equals_batch(spark, base):
+    work = tempfile.mkdtemp(prefix="us-")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    _split(base, "recents", source, 3, "snapshot_ts")
+    sink = os.path.join(work, "sink")
+    st.user_sessions_stream(spark, source, sink, os.path.join(work, "ckpt"), max_files=1)
+    got = [tuple(r) for r in st.user_sessions_result(spark, sink).collect()]
+    want = [tuple(r) for r in jobs.user_sessions(spark, base).collect()]
+    assert_rows_equal(got, want)
