@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from clusterscope.schemas import SCHEMAS
 
@@ -55,26 +55,52 @@ def exact_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-class Telemetry:
-    """Lazily opened telemetry relations of one export folder.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the Hadoop file system of the path."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
 
-    ``tables["scan_log"]`` is the raw relation; ``tables.clean("scan_log")`` is the same
-    relation with exact copies dropped.
+class Telemetry:
+    """Lazily opened telemetry relations of one folder.
+
+    ``layout="export"`` reads raw exports (``<base>/<relation>.parquet``);
+    ``tables.clean(r)`` then drops exact copies. ``layout="clean"`` reads the output of
+    ``sources.ingest`` (``<base>/<relation>/cluster=../date=..``), which is already free of
+    copies, so ``clean`` costs nothing and the whole-row shuffle happens once at ingest
+    instead of in every job. ``layout="auto"`` picks per relation: the export file when it
+    exists, else the ingested folder.
     """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, layout: str = "auto"):
+        if layout not in ("auto", "export", "clean"):
+            raise ValueError(f"unknown layout {layout!r}")
         self.spark = spark
         self.base = base
+        self.layout = layout
         self._raw: dict[str, DataFrame] = {}
 
+    def _layout(self, relation: str) -> str:
+        if self.layout != "auto":
+            return self.layout
+        return "export" if path_exists(self.spark, relation_path(self.base, relation)) \
+            else "clean"
+
     def __getitem__(self, relation: str) -> DataFrame:
         if relation not in self._raw:
-            self._raw[relation] = read_telemetry(
-                self.spark, relation, relation_path(self.base, relation))
+            if self._layout(relation) == "export":
+                df = read_telemetry(self.spark, relation, relation_path(self.base, relation))
+            else:
+                schema = StructType(SCHEMAS[relation].fields + [StructField("date", DateType())])
+                df = (self.spark.read.schema(schema).parquet(os.path.join(self.base, relation))
+                      .select(*SCHEMAS[relation].fieldNames()))
+            self._raw[relation] = df
         return self._raw[relation]
 
     def clean(self, relation: str) -> DataFrame:
-        return exact_rows(self[relation])
+        df = self[relation]
+        return df if self._layout(relation) == "clean" else exact_rows(df)
 
 
 def read_system_table(spark: SparkSession, relation: str, cluster: str, snapshot_ts,

@@ -60,3 +60,19 @@ def test_mistyped_column_is_rejected(spark, tmp_path):
         .write.parquet(str(src / "polls.parquet"))
     with pytest.raises(SchemaMismatch):
         ingest_telemetry(spark, str(src), str(tmp_path / "out"), ["polls"])
+
+
+def test_clean_layout_gives_same_results(spark):
+    from clusterscope.operators import tables as tb
+    from clusterscope.sources.telemetry import Telemetry
+    from conftest import assert_rows_equal
+
+    base = os.path.join(data_root(), "odd")
+    target = tempfile.mkdtemp(prefix="ingest-clean-")
+    ingest_telemetry(spark, base, target, ["tbl_info", "scan_log"])
+    raw, clean = Telemetry(spark, base), Telemetry(spark, target)
+    # Rows failing validation are quarantined, so compare on rows that pass it.
+    ok = "endtime >= TIMESTAMP_NTZ '2000-01-01 00:00:00'"
+    want = tb.table_profile(raw.clean("tbl_info"), raw.clean("scan_log").where(ok))
+    got = tb.table_profile(clean.clean("tbl_info"), clean.clean("scan_log"))
+    assert_rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
