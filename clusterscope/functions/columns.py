@@ -100,3 +100,14 @@ def per_cluster(df):
     to it on ``cluster`` alone without broadcasting would send a whole cluster to one
     task."""
     return F.broadcast(df)
+
+
+def utc_instant(c: str | Column) -> Column:
+    """Zone-aware instant of a zone-less UTC time, whatever the session time zone; event
+    time for watermarks and windows."""
+    return F.timestamp_micros(epoch_micros(c))
+
+
+def utc_wall(c: str | Column) -> Column:
+    """Zone-less UTC wall time of an instant, whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col(c)), F.expr(_EPOCH))

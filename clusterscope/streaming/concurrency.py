@@ -1,7 +1,7 @@
 """Queue load joined in event time to CPU, from two streams.
 
 Queue entries and CPU samples are unioned into one stream keyed by cluster and the
-minute a poll reads (four minutes before the poll's minute). A grouped stateful
+minute a poll reads (four minutes before the poll's minute, as epoch milliseconds). A grouped stateful
 operator keeps, per key, the queue counts of each poll and the per-node CPU sums of the
 minute; when the watermark passes the key's minute by ``delay`` it emits one row per
 poll and drops the state. Samples later than that are not counted.
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clusterscope.functions.columns import minute_of, state_is
+from clusterscope.functions.columns import epoch_micros, minute_of, state_is, utc_instant
 from clusterscope.sources.telemetry import read_telemetry_stream
 
 # The state function runs in Python workers; ship this module's code with it so the
@@ -33,6 +33,11 @@ STATE = "polls string, nodes string"
 _COMPUTE = re.compile(r"Compute-(0|[1-9][0-9]{0,8})")
 
 
+def _epoch_ms(c) -> F.Column:
+    """Milliseconds since 1970 of a zone-less UTC time (the key's minute)."""
+    return F.floor(epoch_micros(c) / F.lit(1000)).cast("bigint")
+
+
 def _expected(node: str, num_nodes: int) -> bool:
     if node == "Leader":
         return True
@@ -79,7 +84,7 @@ def _fold(key, batches: Iterator[pd.DataFrame], state: GroupState, close_after_m
             prev = nodes.get(node, [0.0, 0])
             nodes[node] = [prev[0] + float(grp["value"].sum()), prev[1] + int(len(grp))]
     state.update((json.dumps(polls), json.dumps(nodes)))
-    state.setTimeoutTimestamp(int(pd.Timestamp(minute).timestamp() * 1000) + close_after_ms)
+    state.setTimeoutTimestamp(int(minute) + close_after_ms)
     yield pd.DataFrame(columns=["cluster", "snapshot_ts", "running", "queued", "mean_cpu",
                                 "nodes_reporting"])
 
@@ -94,22 +99,21 @@ def concurrency_cpu_stream(spark: SparkSession, source: str, polls: DataFrame, t
     nodes = polls.dropDuplicates(["cluster", "snapshot_ts"]).select(
         "cluster", "snapshot_ts", "num_nodes")
     w = read_telemetry_stream(spark, "wlm_states", source, max_files=max_files)
-    w = w.withColumn("_event", F.col("snapshot_ts").cast("timestamp")).withWatermark(
-        "_event", delay)
+    w = w.withColumn("_event", utc_instant("snapshot_ts")).withWatermark("_event", delay)
     w = w.dropDuplicates([*w.columns]).join(nodes, ["cluster", "snapshot_ts"])
-    q = w.select("cluster", (minute_of("snapshot_ts") - F.expr("INTERVAL 4 MINUTES"))
-                 .cast("timestamp").alias("minute"), F.lit("q").alias("kind"),
+    q = w.select("cluster", _epoch_ms(minute_of("snapshot_ts") - F.expr("INTERVAL 4 MINUTES"))
+                 .alias("minute"), F.lit("q").alias("kind"),
                  F.col("snapshot_ts").alias("poll_ts"), "num_nodes",
                  state_is("Running").cast("int").alias("running"),
                  state_is("QueuedWaiting").cast("int").alias("queued"),
                  F.lit(None).cast("string").alias("node"),
                  F.lit(None).cast("double").alias("value"), "_event")
     h = read_telemetry_stream(spark, "hw_samples", source, max_files=max_files)
-    h = h.withColumn("_event", F.col("ts").cast("timestamp")).withWatermark("_event", delay)
+    h = h.withColumn("_event", utc_instant("ts")).withWatermark("_event", delay)
     h = h.dropDuplicates([*h.columns]).where(
         (F.col("metric") == "CPUUtilization") & (F.col("unit") == "Percent")
         & F.col("value").isNotNull())
-    s = h.select("cluster", minute_of("ts").cast("timestamp").alias("minute"),
+    s = h.select("cluster", _epoch_ms(minute_of("ts")).alias("minute"),
                  F.lit("s").alias("kind"), F.lit(None).cast("timestamp_ntz").alias("poll_ts"),
                  F.lit(None).cast("bigint").alias("num_nodes"),
                  F.lit(None).cast("int").alias("running"), F.lit(None).cast("int").alias("queued"),

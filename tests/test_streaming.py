@@ -196,3 +196,17 @@ def test_user_sessions_stream_equals_batch(spark, base):
     got = [tuple(r) for r in st.user_sessions_result(spark, sink).collect()]
     want = [tuple(r) for r in jobs.user_sessions(spark, base).collect()]
     assert_rows_equal(got, want)
+
+
+def test_streams_do_not_depend_on_session_time_zone(spark, base):
+    results = []
+    for zone in ("UTC", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            work = tempfile.mkdtemp(prefix="tz-")
+            sink = os.path.join(work, "sink")
+            st.scan_hourly_stream(spark, base, sink, os.path.join(work, "ckpt"))
+            results.append(sorted(tuple(r) for r in st.scan_hourly_result(spark, sink).collect()))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1]
