@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from clusterscope.schemas import SCHEMAS
+from clusterscope.schemas import EVENT_TIME, SCHEMAS
 
 
 def relation_path(base: str, relation: str) -> str:
@@ -102,6 +102,29 @@ class Telemetry:
         df = self[relation]
         return df if self._layout(relation) == "clean" else exact_rows(df)
 
+    def between(self, relation: str, lo=None, hi=None, clean: bool = True) -> DataFrame:
+        """Rows whose event time lies in ``[lo, hi]`` (either bound may be None).
+
+        On ingested tables the bounds also select ``date`` partitions, so only the days in
+        range are listed and read; on exports they reach the Parquet row-group statistics.
+        """
+        column = EVENT_TIME[relation]
+        cond = F.lit(True)
+        day_cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col(column) >= F.lit(lo).cast("timestamp_ntz"))
+            day_cond = day_cond & (F.col("date") >= F.to_date(F.lit(lo).cast("timestamp_ntz")))
+        if hi is not None:
+            cond = cond & (F.col(column) <= F.lit(hi).cast("timestamp_ntz"))
+            day_cond = day_cond & (F.col("date") <= F.to_date(F.lit(hi).cast("timestamp_ntz")))
+        if self._layout(relation) == "clean":
+            schema = StructType(SCHEMAS[relation].fields + [StructField("date", DateType())])
+            df = (self.spark.read.schema(schema).parquet(os.path.join(self.base, relation))
+                  .where(day_cond & cond).select(*SCHEMAS[relation].fieldNames()))
+            return df
+        df = self[relation].where(cond)
+        return exact_rows(df) if clean else df
+
 
 def read_system_table(spark: SparkSession, relation: str, cluster: str, snapshot_ts,
                       url: str | None = None, properties: Mapping[str, str] | None = None,
