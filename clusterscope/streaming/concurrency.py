@@ -1,10 +1,12 @@
 """Queue load joined in event time to CPU, from two streams.
 
-Queue entries and CPU samples are unioned into one stream keyed by cluster and the
-minute a poll reads (four minutes before the poll's minute, as epoch milliseconds). A grouped stateful
-operator keeps, per key, the queue counts of each poll and the per-node CPU sums of the
-minute; when the watermark passes the key's minute by ``delay`` it emits one row per
-poll and drops the state. Samples later than that are not counted.
+Queue entries and CPU samples are unioned into one stream. Each row carries the minute
+a poll reads (four minutes before the poll's minute, as epoch milliseconds), and rows are
+grouped by cluster and the hour of that minute. A grouped stateful operator keeps, per
+minute, the queue counts of each poll and the per-node CPU sums; once the watermark
+passes a minute by ``delay`` it emits one row per poll of that minute and drops it from
+the state. Samples later than that are not counted. Keying by hour keeps groups bounded
+by an hour of one cluster's data while calling the Python function far less often.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT = ("cluster string, snapshot_ts timestamp_ntz, running bigint, queued bigint, "
           "mean_cpu double, nodes_reporting bigint")
-STATE = "polls string, nodes string"
+STATE = "minutes string"
 _COMPUTE = re.compile(r"Compute-(0|[1-9][0-9]{0,8})")
 
 
@@ -45,18 +47,22 @@ def _expected(node: str, num_nodes: int) -> bool:
     return bool(m) and int(m.group(1)) < num_nodes - 1
 
 
-def _emit(cluster: str, polls: dict, nodes: dict) -> pd.DataFrame:
+def _emit(cluster: str, polls: dict, nodes: dict) -> list[tuple]:
     rows = []
     for ts, (num_nodes, running, queued) in sorted(polls.items()):
         means = [s / n for node, (s, n) in nodes.items() if n and _expected(node, num_nodes)]
         rows.append((cluster, pd.Timestamp(ts), running, queued,
                      sum(means) / len(means) if means else None, len(means)))
-    return pd.DataFrame(rows, columns=["cluster", "snapshot_ts", "running", "queued",
-                                       "mean_cpu", "nodes_reporting"])
+    return rows
+
+
+HOUR_MS = 3_600_000
+COLUMNS = ["cluster", "snapshot_ts", "running", "queued", "mean_cpu", "nodes_reporting"]
 
 
 def _make_fold(close_after_ms: int):
-    """State function closing a key ``close_after_ms`` after its minute starts."""
+    """State function for one cluster-hour: a minute is emitted once the watermark has
+    passed its start by ``close_after_ms``."""
     def fold(key, batches: Iterator[pd.DataFrame], state: GroupState
              ) -> Iterator[pd.DataFrame]:
         yield from _fold(key, batches, state, close_after_ms)
@@ -65,28 +71,35 @@ def _make_fold(close_after_ms: int):
 
 def _fold(key, batches: Iterator[pd.DataFrame], state: GroupState, close_after_ms: int
           ) -> Iterator[pd.DataFrame]:
-    cluster, minute = key
-    if state.hasTimedOut:
-        polls_s, nodes_s = state.get
+    cluster = key[0]
+    minutes: dict = json.loads(state.get[0]) if state.exists else {}
+    if not state.hasTimedOut:
+        for pdf in batches:
+            for minute, part in pdf.groupby("minute"):
+                entry = minutes.setdefault(str(int(minute)), {"polls": {}, "nodes": {}})
+                q = part[part["kind"] == "q"]
+                for ts, grp in q.groupby("poll_ts"):
+                    k = pd.Timestamp(ts).isoformat()
+                    prev = entry["polls"].get(k, [int(grp["num_nodes"].iloc[0]), 0, 0])
+                    entry["polls"][k] = [prev[0], prev[1] + int(grp["running"].sum()),
+                                         prev[2] + int(grp["queued"].sum())]
+                s = part[part["kind"] == "s"]
+                for node, grp in s.groupby("node"):
+                    prev = entry["nodes"].get(node, [0.0, 0])
+                    entry["nodes"][node] = [prev[0] + float(grp["value"].sum()),
+                                            prev[1] + int(len(grp))]
+    watermark = state.getCurrentWatermarkMs()
+    due = [m for m in minutes if int(m) + close_after_ms <= watermark]
+    rows = []
+    for m in sorted(due, key=int):
+        entry = minutes.pop(m)
+        rows += _emit(cluster, entry["polls"], entry["nodes"])
+    if minutes:
+        state.update((json.dumps(minutes),))
+        state.setTimeoutTimestamp(min(int(m) for m in minutes) + close_after_ms)
+    elif state.exists:
         state.remove()
-        yield _emit(cluster, json.loads(polls_s), json.loads(nodes_s))
-        return
-    polls, nodes = ({}, {}) if not state.exists else tuple(json.loads(x) for x in state.get)
-    for pdf in batches:
-        q = pdf[pdf["kind"] == "q"]
-        for ts, grp in q.groupby("poll_ts"):
-            k = pd.Timestamp(ts).isoformat()
-            prev = polls.get(k, [int(grp["num_nodes"].iloc[0]), 0, 0])
-            polls[k] = [prev[0], prev[1] + int(grp["running"].sum()),
-                        prev[2] + int(grp["queued"].sum())]
-        s = pdf[pdf["kind"] == "s"]
-        for node, grp in s.groupby("node"):
-            prev = nodes.get(node, [0.0, 0])
-            nodes[node] = [prev[0] + float(grp["value"].sum()), prev[1] + int(len(grp))]
-    state.update((json.dumps(polls), json.dumps(nodes)))
-    state.setTimeoutTimestamp(int(minute) + close_after_ms)
-    yield pd.DataFrame(columns=["cluster", "snapshot_ts", "running", "queued", "mean_cpu",
-                                "nodes_reporting"])
+    yield pd.DataFrame(rows, columns=COLUMNS)
 
 
 def concurrency_cpu_stream(spark: SparkSession, source: str, polls: DataFrame, target: str,
@@ -118,7 +131,9 @@ def concurrency_cpu_stream(spark: SparkSession, source: str, polls: DataFrame, t
                  F.lit(None).cast("bigint").alias("num_nodes"),
                  F.lit(None).cast("int").alias("running"), F.lit(None).cast("int").alias("queued"),
                  "node", "value", "_event")
-    joined = q.unionByName(s).groupBy("cluster", "minute").applyInPandasWithState(
+    keyed = q.unionByName(s).withColumn(
+        "hour", F.col("minute") - F.pmod("minute", F.lit(HOUR_MS)))
+    joined = keyed.groupBy("cluster", "hour").applyInPandasWithState(
         _make_fold((4 + int(delay_minutes)) * 60 * 1000), OUTPUT, STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     query = (joined.writeStream.format("parquet").option("path", target)
