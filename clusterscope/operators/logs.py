@@ -321,3 +321,25 @@ def heavy_hitter_tables(scans: DataFrame, k: int = 20) -> DataFrame:
         counts.groupBy("cluster").agg(F.sum("est_count").cast("bigint").alias("n")))
     top = top_k_per_cluster(counts, [F.col("est_count").desc(), F.col("tablename")], k)
     return top.join(totals, "cluster").select("cluster", "tablename", "n", "est_count")
+
+
+def spill_pressure_by_queue(wlm: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per cluster, queue and UTC day: how many distinct queries were seen running, how
+    many of them had disk-based steps while running, that share, and the largest and mean
+    per-query peak of working memory (GB, summed over a poll's steps). Inputs must be
+    free of exact copies."""
+    per_poll = steps.groupBy(*POLL, "query").agg(
+        F.count_if(F.col("is_diskbased") == "t").alias("_hits"), F.sum("workmem").alias("_wm"))
+    running = wlm.where(state_is("Running")).select(*POLL, "query", "service_class")
+    per_query = (running.join(per_poll, [*POLL, "query"], "left")
+                 .groupBy("cluster", "service_class", F.to_date("snapshot_ts").alias("day"),
+                          "query")
+                 .agg(F.bool_or(F.col("_hits") > 0).alias("_spilled"), F.max("_wm").alias("_peak")))
+    return (per_query.groupBy("cluster", "service_class", "day")
+            .agg(F.count(F.lit(1)).alias("running_queries"),
+                 F.count_if(F.coalesce("_spilled", F.lit(False))).alias("spilling_queries"),
+                 (F.max("_peak") / F.lit(1e9)).alias("max_peak_workmem_gb"),
+                 (F.avg("_peak") / F.lit(1e9)).alias("mean_peak_workmem_gb"))
+            .withColumn("spill_share", _ratio(F.col("spilling_queries"), F.col("running_queries")))
+            .select("cluster", "service_class", "day", "running_queries", "spilling_queries",
+                    "spill_share", "max_peak_workmem_gb", "mean_peak_workmem_gb"))

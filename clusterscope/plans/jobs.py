@@ -461,3 +461,10 @@ def table_disk_usage(spark: SparkSession, base: str) -> DataFrame:
 def table_health(spark: SparkSession, base: str) -> DataFrame:
     """Health figures of every table at each table-statistics poll."""
     return tb.table_health(Telemetry(spark, base).clean("tbl_info"))
+
+
+def spill_pressure_by_queue(spark: SparkSession, base: str) -> DataFrame:
+    """Share of running queries that spilled to disk, and their memory peaks, per queue
+    and day."""
+    t = Telemetry(spark, base)
+    return lg.spill_pressure_by_queue(t.clean("wlm_states"), t.clean("query_steps"))
