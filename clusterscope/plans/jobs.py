@@ -468,3 +468,8 @@ def spill_pressure_by_queue(spark: SparkSession, base: str) -> DataFrame:
     and day."""
     t = Telemetry(spark, base)
     return lg.spill_pressure_by_queue(t.clean("wlm_states"), t.clean("query_steps"))
+
+
+def table_usage_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Daily scans per table name against the same weekday a week earlier."""
+    return tb.table_usage_trend(Telemetry(spark, base).clean("scan_log"))
