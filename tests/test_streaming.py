@@ -141,6 +141,8 @@ def test_long_query_alerts_equal_batch(spark, base):
         GROUP BY cluster, query""").fetchall()
     assert len(want) > 0
     assert_rows_equal(got, want)
+    alerts = spark.read.parquet(os.path.join(work, "sink", "alerts"))
+    assert alerts.count() == alerts.select("cluster", "query").distinct().count() == len(want)
 
 
 def test_scan_hourly_stream_equals_batch(spark, base):
@@ -210,3 +212,20 @@ def test_streams_do_not_depend_on_session_time_zone(spark, base):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert results[0] == results[1]
+
+
+def test_long_query_alerts_once_across_batches(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    work = tempfile.mkdtemp(prefix="lq3-")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    _split(folder, "wlm_states", source, 3, "snapshot_ts")
+    sink = os.path.join(work, "sink")
+    limit = 600_000_000
+    st.long_query_alerts(spark, source, sink, os.path.join(work, "ckpt"), limit_us=limit,
+                         max_files=1)
+    alerts = spark.read.parquet(os.path.join(sink, "alerts"))
+    assert alerts.select("batch").distinct().count() == 3
+    assert alerts.count() == alerts.select("cluster", "query").distinct().count()
+    final = st.long_query_alerts_result(spark, sink)
+    assert final.count() == alerts.count()
