@@ -123,9 +123,10 @@ def concurrency_cpu_stream(spark: SparkSession, source: str, polls: DataFrame, t
                  F.lit(None).cast("double").alias("value"), "_event")
     h = read_telemetry_stream(spark, "hw_samples", source, max_files=max_files)
     h = h.withColumn("_event", utc_instant("ts")).withWatermark("_event", delay)
-    h = h.dropDuplicates([*h.columns]).where(
-        (F.col("metric") == "CPUUtilization") & (F.col("unit") == "Percent")
-        & F.col("value").isNotNull())
+    # Filter before removing copies, so the dedupe state holds only CPU samples.
+    h = h.where((F.col("metric") == "CPUUtilization") & (F.col("unit") == "Percent")
+                & F.col("value").isNotNull())
+    h = h.dropDuplicates([*h.columns])
     s = h.select("cluster", _epoch_ms(minute_of("ts")).alias("minute"),
                  F.lit("s").alias("kind"), F.lit(None).cast("timestamp_ntz").alias("poll_ts"),
                  F.lit(None).cast("bigint").alias("num_nodes"),
