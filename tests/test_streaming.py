@@ -229,3 +229,23 @@ def test_long_query_alerts_once_across_batches(spark):
     assert alerts.count() == alerts.select("cluster", "query").distinct().count()
     final = st.long_query_alerts_result(spark, sink)
     assert final.count() == alerts.count()
+
+
+def test_hardware_stream_survives_restart(spark, base):
+    work = tempfile.mkdtemp(prefix="hwr-")
+    staged = os.path.join(work, "staged")
+    os.makedirs(staged)
+    files = _split(base, "hw_samples", staged, 2, "ts")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
+    polls = jobs.Telemetry(spark, base)["polls"]
+    shutil.copy(files[0], source)
+    st.hardware_stream(spark, source, polls, sink, ckpt)
+    shutil.copy(files[1], source)  # restart from the checkpoint with the second file
+    st.hardware_stream(spark, source, polls, sink, ckpt)
+    cols = ["window_start", "cluster", "node", "metric", "unit", "samples", "value"]
+    got = [tuple(r) for r in spark.read.parquet(sink).select(*cols).collect()]
+    batch = [tuple(r) for r in jobs.hardware_minute_avg(spark, base).select(*cols).collect()]
+    max_ts = duck_for(base).execute("SELECT max(ts) FROM hw_samples").fetchone()[0]
+    assert_rows_equal(got, _closed(batch, 1, max_ts))
