@@ -76,3 +76,25 @@ def test_clean_layout_gives_same_results(spark):
     want = tb.table_profile(raw.clean("tbl_info"), raw.clean("scan_log").where(ok))
     got = tb.table_profile(clean.clean("tbl_info"), clean.clean("scan_log"))
     assert_rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_time_range_reads_prune_date_partitions(spark):
+    from datetime import timedelta
+
+    from pyspark.sql import functions as F
+
+    from clusterscope.sources.telemetry import Telemetry
+
+    base = os.path.join(data_root(), "sf0.001")
+    target = tempfile.mkdtemp(prefix="ingest-prune-")
+    ingest_telemetry(spark, base, target, ["recents"])
+    lo = spark.read.parquet(os.path.join(base, "recents.parquet")).agg(
+        {"snapshot_ts": "min"}).first()[0]
+    hi = lo + timedelta(days=1)
+    df = Telemetry(spark, target).between("recents", lo, hi)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+    # Pruning must not change the rows: compare with a filter on the full ingested table.
+    full = spark.read.parquet(os.path.join(target, "recents")).where(
+        (F.col("snapshot_ts") >= F.lit(lo)) & (F.col("snapshot_ts") <= F.lit(hi)))
+    assert df.count() == full.count() > 0
