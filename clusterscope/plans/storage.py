@@ -2,12 +2,14 @@
 
 On a cluster, work folders live under the shared folder named by the session's
 ``spark.checkpoint.dir``; a machine-local folder would vanish with its executor. Only a
-session without that setting (a local run) gets a fresh temporary folder of its own.
+local session without that setting gets a fresh temporary folder of its own; any other
+session without it is an error.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -18,6 +20,9 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master or ""):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all "
+                             "executors share")
         root = tempfile.mkdtemp(prefix="clusterscope-")
         sc.setCheckpointDir(root)
     return root
