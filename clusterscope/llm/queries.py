@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterscope.llm import chat, decontaminate, mixing, simhash, token_files, toxicity
+from clusterscope.llm import (
+    chat,
+    class_model,
+    decontaminate,
+    html_text,
+    lattice,
+    mixing,
+    passages,
+    simhash,
+    token_files,
+    toxicity,
+)
 from clusterscope.plans.storage import job_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -23,6 +34,28 @@ def _fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document; a seventh of the ids are never learned from."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (_fold(7) == 2).alias("held_out"))
+    return class_model.score_texts(docs)
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near copies among the embeddings of each label."""
+    found = lattice.link_vectors(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page."""
+    return html_text.extract_text(_table(spark, folder, "pages"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, exactly or nearly."""
+    return passages.shared_passages(_table(spark, folder, "documents"))
+
+
 def near_duplicate_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of near copies of every document."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"))
