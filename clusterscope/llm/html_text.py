@@ -7,8 +7,8 @@ and the like, ``hidden`` attributes, ``display:none`` and ``visibility:hidden``.
 
 Blocks start new lines, and paragraphs, headings, lists and tables stand between blank lines.
 List items carry a dash or their number, with later lines indented. Table cells are aligned in
-columns; a column is padded to ``MAX_WIDTH`` characters at most, so a page laid out with tables
-stays small. White space is joined as in a browser, except in ``pre`` and ``textarea``.
+columns; a column is padded to ``MAX_WIDTH`` characters at most, and what
+is nested more than ``MAX_PAGES`` deep is neither indented nor aligned, so no page outgrows its source. White space is joined as in a browser, except in ``pre`` and ``textarea``.
 
 Defined cases: a NULL or empty page has an empty text; unclosed tags, comments and quotes end with
 the page at the latest; every row gives one row, repeated ones too; other columns are not read.
@@ -17,6 +17,7 @@ the page at the latest; every row gives one row, repeated ones too; other column
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from unicodedata import east_asian_width
@@ -29,6 +30,8 @@ LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>?")
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++))?""")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 MAX_WIDTH = 40
+#: Items and cells nested deeper than this are written without indent or alignment.
+MAX_PAGES = 20
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe noframes xmp".split())
@@ -115,6 +118,7 @@ class Layout:
         self.stack = [Element("", None)]
         self.stack[0].page = Page()
         self.pages = [self.stack[0].page]
+        self.within: Counter[str] = Counter()
 
     def text(self, text: str) -> None:
         top = self.stack[-1]
@@ -162,17 +166,23 @@ class Layout:
                 element.rows = []
             elif tag == "tr" and (table := self._around("table")):
                 table.rows.append([])
-            if tag == "li" or tag in ("td", "th") and self._around("table"):
+            if (tag == "li" or tag in ("td", "th") and self._around("table")) and len(self.pages) < MAX_PAGES:
                 element.page = Page()
                 self.pages.append(element.page)
+            elif tag == "li":
+                self.pages[-1].write("- ", False)
         self.stack.append(element)
+        self.within[tag] += 1
 
     def _around(self, tag: str) -> Element | None:
-        return next((e for e in reversed(self.stack) if e.tag == tag and not e.gone), None)
+        return next((e for e in reversed(self.stack) if e.tag == tag and not e.gone),
+                    None) if self.within[tag] else None
 
     def _close_until(self, closed, ends) -> None:
         """Close the outermost element of ``closed`` that is open within ``ends``."""
         last = None
+        if not any(self.within[tag] for tag in closed):
+            return
         for at in range(len(self.stack) - 1, 0, -1):
             if self.stack[at].tag in ends:
                 break
@@ -184,16 +194,20 @@ class Layout:
     def close(self, tag: str) -> None:
         if tag == "br":
             return self.open("br", "")
+        if not self.within[tag]:
+            return None
         for at in range(len(self.stack) - 1, 0, -1):
             if self.stack[at].tag == tag:
                 while len(self.stack) > at:
                     self.close_top()
-                return
+                return None
             if self.stack[at].tag in SCOPES and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
-                return
+                return None
+        return None
 
     def close_top(self) -> None:
         element = self.stack.pop()
+        self.within[element.tag] -= 1
         if element.gone:
             return
         tag = element.tag
@@ -201,7 +215,8 @@ class Layout:
             self.pages.pop()
             text = element.page.text()
             if tag == "li":
-                owner = next((e for e in reversed(self.stack) if e.tag in ("ul", "ol", "menu")), None)
+                owner = next((e for e in reversed(self.stack) if e.tag in ("ul", "ol", "menu")),
+                             None) if self.within["ul"] + self.within["ol"] else None
                 mark = "- "
                 if owner and owner.count is not None:
                     mark, owner.count = f"{owner.count}. ", owner.count + 1
@@ -222,6 +237,7 @@ class Layout:
 def visible_text(html: str | None) -> str:
     html, layout, at = html or "", Layout(), 0
     ends: dict[str, int] = {}
+    last = html.rfind(">")
     while (start := html.find("<", at)) >= 0:
         follows = html[start + 1:start + 2]
         if follows in ("!", "?"):
@@ -231,6 +247,9 @@ def visible_text(html: str | None) -> str:
             end = html.find("-->" if comment else ">", start + 2)
             at = len(html) if end < 0 else end + (3 if comment else 1)
             continue
+        if start > last and (follows == "/" or follows.isalpha()):
+            html = html[:start]  # a tag that never ends
+            break
         found = (TAG.match(html, start) or LOOSE_TAG.match(html, start)) if follows else None
         if not found:
             layout.text(html[at:start + 1])

@@ -17,6 +17,7 @@ empty tables.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -34,6 +35,8 @@ BLOCK_IDS = 1 << 18
 STEP = 256
 MAX_LENGTH = 16
 CACHED_WORDS = 1_000_000
+#: A comma or full stop that ends a word after a letter or digit is a word of its own.
+STOP = re.compile(rb"(?<=[a-z0-9])([.,])(?=[ \n])")
 
 
 class Encoder:
@@ -58,37 +61,27 @@ class Encoder:
         ids = [t.id for t in self.tokenizer.model.tokenize(word)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """The ids of new words. Their stems, lower-cased and without a last comma or full stop
-        after a letter, are encoded; words that may hold a special token are left as they are."""
-        parts, new, known = {}, set(), self.known
-        for word in words:
-            stem, end = word if b"<|" in word else word.lower(), b""
-            if stem[-1] in b".," and stem[-2:-1].isalpha():
-                stem, end = stem[:-1], stem[-1:]
-            parts[word] = stem, end
-            new.update(x for x in (stem, end) if x and x not in known)
-        direct = {w for w in new if w.isalpha()} if self.plain else set()
-        rest = list(new - direct)
+    def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
+        direct = {w for w in words if w.isalpha()} if self.plain else set()
+        rest = list(words - direct)
         found = dict(zip(rest, self._full([w.decode("utf-8", "surrogatepass") for w in rest])))
         found.update((w, self._direct(w.decode())) for w in direct)
-        ids = {b"": b"", **found}
-        for word, (stem, end) in parts.items():
-            found[word] = ((ids[stem] if stem in ids else known[stem])
-                           + (ids[end] if end in ids else known[end]))
         return found
 
     def __call__(self, text: str) -> np.ndarray:
         if not self.by_word:
             return np.frombuffer(self._full([text])[0], "<u4")
-        words, known = text.encode("utf-8", "surrogatepass").split(), self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            found = self._learn(new)
-            if len(known) + len(found) > CACHED_WORDS:
-                return np.frombuffer(b"".join([found.get(w) or known[w] for w in words]), "<u4")
-            known.update(found)
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+        data = text.encode("utf-8", "surrogatepass")
+        if b"<|" not in data:  # may start a special token, which is told by its case
+            data = STOP.sub(rb" \1", data.lower())
+        words, known = data.split(), self.known
+        ids = list(map(known.get, words))
+        if None in ids:
+            found = self._learn({w for w, i in zip(words, ids) if i is None})
+            ids = [found[w] if i is None else i for w, i in zip(words, ids)]
+            if len(known) + len(found) <= CACHED_WORDS:
+                known.update(found)
+        return np.frombuffer(b"".join(ids), "<u4")
 
 
 @lru_cache(maxsize=1)
