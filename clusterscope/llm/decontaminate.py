@@ -59,7 +59,9 @@ def seed_hashes(words: np.ndarray, masks: tuple[str, ...] = MASKS) -> tuple[np.n
 
 def best_stretch(equal: np.ndarray, min_share: float = MIN_SHARE) -> tuple[int, int]:
     """(start, end) of the stretch with the highest sum, where an equal word counts
-    ``1 - min_share`` and a differing one ``-min_share``; it starts and ends with equal words."""
+    ``1 - min_share`` and a differing one ``-min_share``; it starts and ends with equal words. Of
+    stretches that balance alike, the longer one counts."""
+    min_share -= 1e-4
     sums = np.concatenate(([0.0], np.cumsum(np.where(equal, 1 - min_share, -min_share))))
     lowest = np.minimum.accumulate(sums)
     end = int(np.argmax(sums - lowest))
