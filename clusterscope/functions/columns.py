@@ -94,14 +94,6 @@ def matches_inner_broadcast(c: str | Column) -> Column:
     return col(c).like("%DS_BCAST_INNER%")
 
 
-def per_cluster(df):
-    """Mark a table with one row per cluster for broadcasting. Its size is bounded by the
-    number of clusters, however large the telemetry grows, and joining a large relation
-    to it on ``cluster`` alone without broadcasting would send a whole cluster to one
-    task."""
-    return F.broadcast(df)
-
-
 def utc_instant(c: str | Column) -> Column:
     """Zone-aware instant of a zone-less UTC time, whatever the session time zone; event
     time for watermarks and windows."""

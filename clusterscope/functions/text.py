@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from clusterscope.functions.columns import col
 
 COMMENT = r"(?s)/\*.*?\*/"
-STRING_LITERAL = r"'(?:[^']|'')*'"
+# Possessive repeats: others recurse once for each repeat and overflow the stack on long texts.
+STRING_LITERAL = r"'[^']*+(?:''[^']*+)*+'"
 NUMBER = r"(?<![\p{L}\p{N}_])[0-9]+(?![\p{L}\p{N}_])"
-PLACEHOLDER_LIST = r"\(\s*\?(?:\s*,\s*\?)*\s*\)"
+PLACEHOLDER_LIST = r"\(\s*+\?(?:\s*+,\s*+\?)*+\s*+\)"
 
 # First words that name a statement type; anything else is 'other'.
 STATEMENT_TYPES = ("select", "with", "insert", "copy", "update", "delete")
@@ -32,7 +33,7 @@ def sql_fingerprint(text: str | Column) -> Column:
 
 def statement_type(text: str | Column) -> Column:
     """Type of a statement from its first word after leading blanks and comments."""
-    body = F.regexp_replace(col(text), r"(?s)^(?:\s|/\*.*?\*/)*", "")
+    body = F.regexp_replace(col(text), r"(?s)^(?:\s++|/\*.*?\*/)*+", "")
     word = F.lower(F.regexp_extract(body, r"^([\p{L}\p{N}_]+)", 1))
     return F.when(word.isin(*STATEMENT_TYPES), word).otherwise(F.lit("other"))
 

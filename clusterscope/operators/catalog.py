@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterscope.functions.asof import asof_latest
-from clusterscope.functions.columns import per_cluster
 
 
 def user_rows(catalog: DataFrame) -> DataFrame:
@@ -35,5 +34,5 @@ def name_users_at_polls(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 def latest_users(catalog: DataFrame) -> DataFrame:
     """User names of each cluster's latest user export: ``(cluster, userid, username)``."""
     users = user_rows(catalog)
-    newest = per_cluster(users.groupBy("cluster").agg(F.max("export_ts").alias("export_ts")))
+    newest = (users.groupBy("cluster").agg(F.max("export_ts").alias("export_ts")))
     return users.join(newest, ["cluster", "export_ts"]).select("cluster", "userid", "username")

@@ -9,6 +9,8 @@ the smaller group id) and every centroid is the mean of its members.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -93,9 +95,13 @@ def workload_groups(summary: DataFrame, k: int = 8, seed: int = 7, max_iter: int
                 len(empty)).collect()
             for g, row in zip(empty, far):
                 new[g] = (row["f1"], row["f2"], row["f3"])
-        elif new == centroids:
-            break
+        settled = not empty and all(math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12)
+                                    for old, now in zip(centroids, new) for x, y in zip(old, now))
         centroids = new
+        if settled:  # sums taken in another order may differ in the last digits
+            break
+    else:
+        raise RuntimeError(f"groups did not settle within {max_iter} passes")
     final = _assign(points, centroids)
     cent = F.array(*[F.struct(*[F.lit(v).alias(f"c{i + 1}") for i, v in enumerate(c)])
                      for c in centroids])

@@ -19,7 +19,6 @@ from clusterscope.functions.columns import (
     hour_of,
     matches_inner_broadcast,
     minute_of,
-    per_cluster,
     state_is,
 )
 from clusterscope.functions.text import plan_operator, sql_fingerprint, statement_type
@@ -317,7 +316,7 @@ def heavy_hitter_tables(scans: DataFrame, k: int = 20) -> DataFrame:
     """
     counts = scans.groupBy("cluster", F.rtrim("perm_table_name").alias("tablename")).agg(
         F.count(F.lit(1)).alias("est_count"))
-    totals = per_cluster(
+    totals = (
         counts.groupBy("cluster").agg(F.sum("est_count").cast("bigint").alias("n")))
     top = top_k_per_cluster(counts, [F.col("est_count").desc(), F.col("tablename")], k)
     return top.join(totals, "cluster").select("cluster", "tablename", "n", "est_count")

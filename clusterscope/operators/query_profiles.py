@@ -54,10 +54,12 @@ def log_totals_at_polls(wlm: DataFrame, broadcasts: DataFrame, plan_nodes: DataF
     """
     probes = wlm.select("cluster", "query", "snapshot_ts",
                         state_is("Running").alias("_running")).distinct()
-    bc = broadcasts.groupBy("cluster", "query", "logged_ts").agg(
+    seen = probes.select("cluster", "query").distinct()
+    bc = broadcasts.join(seen, ["cluster", "query"], "left_semi").groupBy("cluster", "query", "logged_ts").agg(
         F.sum("rows").alias("_brows"), F.count(F.lit(1)).alias("_bn"),
         F.lit(0).cast("bigint").alias("_xn"))
     xn = (plan_nodes.where(matches_inner_broadcast("plannode"))
+          .join(seen, ["cluster", "query"], "left_semi")
           .dropDuplicates(["cluster", "query", "nodeid"])
           .groupBy("cluster", "query", "logged_ts")
           .agg(F.lit(0).cast("bigint").alias("_brows"), F.lit(0).cast("bigint").alias("_bn"),
@@ -131,7 +133,9 @@ def query_scan_profile(wlm: DataFrame, scans: DataFrame, tz: str = DEFAULT_TZ,
     time that makes the mean very negative; ``finished_only=True`` leaves them out.
     Inputs must be free of exact copies.
     """
-    s = scans
+    # Most queries are never seen running, so their scans leave before the grouping.
+    seen = wlm.where(state_is("Running")).select("cluster", "query").distinct()
+    s = scans.join(seen, ["cluster", "query"], "left_semi")
     if finished_only:
         s = s.where(F.col("endtime") > F.expr("TIMESTAMP_NTZ '2001-01-01 00:00:00'"))
     per_start = (

@@ -23,6 +23,7 @@ from clusterscope.sinks.export import write_datapoints, write_gauges, write_hist
 from clusterscope.sources import ingest as ig
 from clusterscope.sources.telemetry import Telemetry
 from clusterscope.streaming import concurrency as cc
+from clusterscope.streaming import state as vs
 from clusterscope.streaming import streams as st
 
 PREFIX = "redshift"
@@ -107,13 +108,14 @@ def hardware_minute_avg(spark: SparkSession, base: str) -> DataFrame:
 
 def hardware_gauge_export(spark: SparkSession, base: str, prefix: str = PREFIX,
                           target: str | None = None) -> DataFrame:
-    """Hardware gauges of every poll; with ``target``, also written there as gauge lines.
-    Expected series without data are reported by ``missing_hardware_series`` instead."""
+    """Hardware gauges of every poll, also written as gauge lines, with the expected series that
+    had no data beside them."""
     t = Telemetry(spark, base)
-    gauges = hw.hardware_gauges(hw.hardware_at_poll(t.clean("hw_samples"), t["polls"]), prefix)
-    if target is not None:
-        gauges = materialize(gauges, f"{target}/table")
-        write_gauges(gauges, f"{target}/gauges")
+    out = _target(spark, target, "hardware_gauges")
+    at_poll = materialize(hw.hardware_at_poll(t.clean("hw_samples"), t["polls"]), f"{out}/at_poll")
+    gauges = hw.hardware_gauges(at_poll, prefix)
+    write_gauges(gauges, f"{out}/gauges")
+    hw.missing_hardware_series(t["polls"], at_poll).write.mode("overwrite").parquet(f"{out}/missing")
     return gauges
 
 
@@ -289,7 +291,8 @@ def _profiles(t: Telemetry, until=None) -> DataFrame:
 
 def _stored(spark: SparkSession, history: DataFrame, path: str, columns) -> DataFrame:
     write_history(history, path)
-    return spark.read.parquet(path).select(*columns)
+    # With the schema given, a cluster named 007 doesn't turn into the number 7.
+    return spark.read.schema(history.schema).parquet(path).select(*columns)
 
 
 def query_history_refresh(spark: SparkSession, base: str, target: str | None = None,
@@ -321,13 +324,18 @@ def mark_done(spark: SparkSession, base: str, use_polls: bool = True) -> DataFra
 
 def table_history_refresh(spark: SparkSession, base: str, target: str | None = None,
                           keep: str = "last") -> DataFrame:
-    """Fold every table-statistics poll's profile, NULLs filled with the sentinel, into
-    one row per schema and table and store it; keys are never deleted."""
+    """Fold every table-statistics poll's profile, NULLs filled with the sentinel, into one row per
+    schema and table, and merge it into the table stored at ``target``. Keys are never deleted:
+    those that this export no longer holds stay. Each run writes a new version."""
     t = Telemetry(spark, base)
     profiles = tb.fill_table_profile(tb.table_profile(t.clean("tbl_info"), t.clean("scan_log")))
     history = hs.table_history(profiles, keep)
     out = _target(spark, target, "table_history")
-    return _stored(spark, history, out, history.columns)
+    stored = vs.committed_versions(spark, out)
+    if stored:
+        history = hs.merge_table_history(vs.read_latest(spark, out), history)
+    vs.write_version(history, out, stored[-1] + 1 if stored else 0)
+    return vs.read_latest(spark, out)
 
 
 def scan_history_refresh(spark: SparkSession, base: str, target: str | None = None,
@@ -437,9 +445,8 @@ def poll_cycle(spark: SparkSession, base: str, prefix: str = PREFIX,
 def concurrency_cpu_stream(spark: SparkSession, base: str,
                            target: str | None = None) -> DataFrame:
     out = _target(spark, target, "concurrency_cpu_stream")
-    cc.concurrency_cpu_stream(spark, base, Telemetry(spark, base)["polls"], f"{out}/sink",
-                              f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/sink")
+    cc.concurrency_cpu_stream(spark, base, f"{out}/sink", f"{out}/checkpoint")
+    return cc.concurrency_cpu_result(spark, Telemetry(spark, base)["polls"], f"{out}/sink")
 
 
 def running_queries_by_user(spark: SparkSession, base: str) -> DataFrame:

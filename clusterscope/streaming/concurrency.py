@@ -1,147 +1,76 @@
-"""Queue load joined in event time to CPU, from two streams.
+"""Queue load next to CPU, from two streams that meet in event time.
 
-Queue entries and CPU samples are unioned into one stream. Each row carries the minute
-a poll reads (four minutes before the poll's minute, as epoch milliseconds), and rows are
-grouped by cluster and the hour of that minute. A grouped stateful operator keeps, per
-minute, the queue counts of each poll and the per-node CPU sums; once the watermark
-passes a minute by ``delay`` it emits one row per poll of that minute and drops it from
-the state. Samples later than that are not counted. Keying by hour keeps groups bounded
-by an hour of one cluster's data while calling the Python function far less often.
+The queue stream stores its distinct entries and never drops any. The sample stream keeps the CPU
+sum and count of each node and minute, and closes a minute once its watermark is past the time
+at which samples may still arrive for the polls that read it. A reader joins both on cluster and
+minute, so each poll shows once, with all samples that came in time.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clusterscope.functions.columns import epoch_micros, minute_of, state_is, utc_instant
+from clusterscope.functions.columns import minute_of, node_expected, state_is, utc_instant, utc_wall
 from clusterscope.sources.telemetry import read_telemetry_stream
-
-# The state function runs in Python workers; ship this module's code with it so the
-# workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-OUTPUT = ("cluster string, snapshot_ts timestamp_ntz, running bigint, queued bigint, "
-          "mean_cpu double, nodes_reporting bigint")
-STATE = "minutes string"
-_COMPUTE = re.compile(r"Compute-(0|[1-9][0-9]{0,8})")
-
-
-def _epoch_ms(c) -> F.Column:
-    """Milliseconds since 1970 of a zone-less UTC time (the key's minute)."""
-    return F.floor(epoch_micros(c) / F.lit(1000)).cast("bigint")
-
-
-def _expected(node: str, num_nodes: int) -> bool:
-    if node == "Leader":
-        return True
-    m = _COMPUTE.fullmatch(node)
-    return bool(m) and int(m.group(1)) < num_nodes - 1
-
-
-def _emit(cluster: str, polls: dict, nodes: dict) -> list[tuple]:
-    rows = []
-    for ts, (num_nodes, running, queued) in sorted(polls.items()):
-        means = [s / n for node, (s, n) in nodes.items() if n and _expected(node, num_nodes)]
-        rows.append((cluster, pd.Timestamp(ts), running, queued,
-                     sum(means) / len(means) if means else None, len(means)))
-    return rows
-
-
-HOUR_MS = 3_600_000
-COLUMNS = ["cluster", "snapshot_ts", "running", "queued", "mean_cpu", "nodes_reporting"]
-
-
-def _make_fold(close_after_ms: int):
-    """State function for one cluster-hour: a minute is emitted once the watermark has
-    passed its start by ``close_after_ms``."""
-    def fold(key, batches: Iterator[pd.DataFrame], state: GroupState
-             ) -> Iterator[pd.DataFrame]:
-        yield from _fold(key, batches, state, close_after_ms)
-    return fold
-
-
-def _fold(key, batches: Iterator[pd.DataFrame], state: GroupState, close_after_ms: int
-          ) -> Iterator[pd.DataFrame]:
-    cluster = key[0]
-    minutes: dict = json.loads(state.get[0]) if state.exists else {}
-    if not state.hasTimedOut:
-        for pdf in batches:
-            for minute, part in pdf.groupby("minute"):
-                entry = minutes.setdefault(str(int(minute)), {"polls": {}, "nodes": {}})
-                q = part[part["kind"] == "q"]
-                for ts, grp in q.groupby("poll_ts"):
-                    k = pd.Timestamp(ts).isoformat()
-                    prev = entry["polls"].get(k, [int(grp["num_nodes"].iloc[0]), 0, 0])
-                    entry["polls"][k] = [prev[0], prev[1] + int(grp["running"].sum()),
-                                         prev[2] + int(grp["queued"].sum())]
-                s = part[part["kind"] == "s"]
-                for node, grp in s.groupby("node"):
-                    prev = entry["nodes"].get(node, [0.0, 0])
-                    entry["nodes"][node] = [prev[0] + float(grp["value"].sum()),
-                                            prev[1] + int(len(grp))]
-    watermark = state.getCurrentWatermarkMs()
-    due = [m for m in minutes if int(m) + close_after_ms <= watermark]
-    rows = []
-    for m in sorted(due, key=int):
-        entry = minutes.pop(m)
-        rows += _emit(cluster, entry["polls"], entry["nodes"])
-    if minutes:
-        state.update((json.dumps(minutes),))
-        state.setTimeoutTimestamp(min(int(m) for m in minutes) + close_after_ms)
-    elif state.exists:
-        state.remove()
-    yield pd.DataFrame(rows, columns=COLUMNS)
-
-
-def concurrency_cpu_stream(spark: SparkSession, source: str, polls: DataFrame, target: str,
-                           checkpoint: str, delay_minutes: int = 10,
-                           max_files: int | None = None, available_now: bool = True):
-    """Per poll with queue entries: running and queued counts and the mean CPU over the
-    poll's expected nodes in the minute read for it, from the queue and sample streams in
-    ``source``. ``polls`` (static) gives each poll's node count."""
-    delay = f"{int(delay_minutes)} minutes"
-    nodes = polls.dropDuplicates(["cluster", "snapshot_ts"]).select(
-        "cluster", "snapshot_ts", "num_nodes")
-    w = read_telemetry_stream(spark, "wlm_states", source, max_files=max_files)
-    w = w.withColumn("_event", utc_instant("snapshot_ts")).withWatermark("_event", delay)
-    w = w.dropDuplicates([*w.columns]).join(nodes, ["cluster", "snapshot_ts"])
-    q = w.select("cluster", _epoch_ms(minute_of("snapshot_ts") - F.expr("INTERVAL 4 MINUTES"))
-                 .alias("minute"), F.lit("q").alias("kind"),
-                 F.col("snapshot_ts").alias("poll_ts"), "num_nodes",
-                 state_is("Running").cast("int").alias("running"),
-                 state_is("QueuedWaiting").cast("int").alias("queued"),
-                 F.lit(None).cast("string").alias("node"),
-                 F.lit(None).cast("double").alias("value"), "_event")
-    h = read_telemetry_stream(spark, "hw_samples", source, max_files=max_files)
-    h = h.withColumn("_event", utc_instant("ts")).withWatermark("_event", delay)
-    # Filter before removing copies, so the dedupe state holds only CPU samples.
-    h = h.where((F.col("metric") == "CPUUtilization") & (F.col("unit") == "Percent")
-                & F.col("value").isNotNull())
-    h = h.dropDuplicates([*h.columns])
-    s = h.select("cluster", _epoch_ms(minute_of("ts")).alias("minute"),
-                 F.lit("s").alias("kind"), F.lit(None).cast("timestamp_ntz").alias("poll_ts"),
-                 F.lit(None).cast("bigint").alias("num_nodes"),
-                 F.lit(None).cast("int").alias("running"), F.lit(None).cast("int").alias("queued"),
-                 "node", "value", "_event")
-    keyed = q.unionByName(s).withColumn(
-        "hour", F.col("minute") - F.pmod("minute", F.lit(HOUR_MS)))
-    joined = keyed.groupBy("cluster", "hour").applyInPandasWithState(
-        _make_fold((4 + int(delay_minutes)) * 60 * 1000), OUTPUT, STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    query = (joined.writeStream.format("parquet").option("path", target)
-             .option("checkpointLocation", checkpoint).outputMode("append"))
-    query = query.trigger(availableNow=True) if available_now else query.trigger(
-        processingTime="60 seconds")
-    started = query.start()
+from clusterscope.streaming.state import write_part
+
+#: A poll reads the minute that began four minutes before its own.
+READ_LAG_MINUTES = 4
+POLL = ["cluster", "snapshot_ts"]
+
+
+def concurrency_cpu_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
+                           delay_minutes: int = 10, max_files: int | None = None,
+                           available_now: bool = True) -> None:
+    """Store queue entries and CPU means from the files in ``source`` under ``target``. Samples count
+    if they arrive up to ``delay_minutes`` (event time) after the poll that reads them."""
+    queue = read_telemetry_stream(spark, "wlm_states", source, max_files=max_files)
+    queue = queue.withColumn("_event", utc_instant("snapshot_ts")).withWatermark(
+        "_event", f"{int(delay_minutes)} minutes")
+
+    def store_queue(batch: DataFrame, batch_id: int) -> None:
+        write_part(batch.drop("_event").distinct(), f"{target}/queue", batch_id)
+
+    samples = read_telemetry_stream(spark, "hw_samples", source, max_files=max_files)
+    # The poll comes up to five minutes after the start of the minute it reads.
+    lateness = f"{int(delay_minutes) + READ_LAG_MINUTES + 2} minutes"
+    cpu = (samples.withColumn("_event", utc_instant("ts")).withWatermark("_event", lateness)
+           .where((F.col("metric") == "CPUUtilization") & (F.col("unit") == "Percent")
+                  & F.col("value").isNotNull()))
+    minutes = (cpu.dropDuplicates([*cpu.columns])
+               .groupBy("cluster", "node", F.window("_event", "1 minute"))
+               .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n"))
+               .select("cluster", "node", utc_wall("window.start").alias("minute"), "total", "n"))
+
+    def store_cpu(batch: DataFrame, batch_id: int) -> None:
+        write_part(batch, f"{target}/cpu", batch_id)
+
+    started = []
+    for name, writer in (("queue", queue.writeStream.foreachBatch(store_queue)),
+                         ("cpu", minutes.writeStream.outputMode("update").foreachBatch(store_cpu))):
+        writer = writer.option("checkpointLocation", f"{checkpoint}/{name}")
+        started.append((writer.trigger(availableNow=True) if available_now
+                        else writer.trigger(processingTime="60 seconds")).start())
     if available_now:
-        started.awaitTermination()
-    return started
+        for query in started:
+            query.awaitTermination()
+
+
+def concurrency_cpu_result(spark: SparkSession, polls: DataFrame, target: str) -> DataFrame:
+    """Per poll with queue entries: running and queued counts, and the mean CPU over the poll's
+    expected nodes in the minute read for it."""
+    entries = spark.read.parquet(f"{target}/queue").drop("batch").distinct()
+    counts = entries.groupBy(*POLL).agg(F.count_if(state_is("Running")).alias("running"),
+                                        F.count_if(state_is("QueuedWaiting")).alias("queued"))
+    # Update mode delivers whole values, so the last one of each minute holds.
+    cpu = (spark.read.parquet(f"{target}/cpu").groupBy("cluster", "node", "minute")
+           .agg(F.max_by(F.col("total") / F.col("n"), "batch").alias("mean")))
+    sized = counts.join(polls.dropDuplicates(POLL).select(*POLL, "num_nodes"), POLL)
+    read = sized.withColumn("minute", minute_of("snapshot_ts") - F.expr(f"INTERVAL {READ_LAG_MINUTES} MINUTES"))
+    means = (read.select(*POLL, "num_nodes", "minute").join(cpu, ["cluster", "minute"])
+             .where(node_expected("node", "num_nodes")).groupBy(*POLL)
+             .agg(F.avg("mean").alias("mean_cpu"), F.count(F.lit(1)).alias("nodes_reporting")))
+    return sized.join(means, POLL, "left").select(
+        *POLL, "running", "queued", "mean_cpu",
+        F.coalesce("nodes_reporting", F.lit(0).cast("bigint")).alias("nodes_reporting"))

@@ -10,15 +10,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from clusterscope.plans import jobs
+from clusterscope.streaming import concurrency as cc
 from clusterscope.streaming import streams as st
 from conftest import assert_rows_equal, data_root, duck_for
 
 FOLDER = "sf0.001"
 
 
-def _split(src_folder: str, relation: str, dest: str, parts: int, order: str) -> list[str]:
-    """Write the relation as ``parts`` files in time order; returns their paths."""
-    table = pq.read_table(os.path.join(src_folder, f"{relation}.parquet")).sort_by(order)
+def _split(src_folder: str, relation: str, dest: str, parts: int, order: str | None
+           ) -> list[str]:
+    """Write the relation as ``parts`` files, by a column, in stored order (None) or backwards
+    (``reverse``); returns their paths."""
+    table = pq.read_table(os.path.join(src_folder, f"{relation}.parquet"))
+    if order == "reverse":
+        table = table.take(list(range(table.num_rows))[::-1])
+    elif order:
+        table = table.sort_by(order)
     n = table.num_rows
     paths = []
     for i in range(parts):
@@ -160,32 +167,62 @@ def test_scan_hourly_stream_equals_batch(spark, base):
     assert_rows_equal(got, want)
 
 
-def test_concurrency_cpu_stream_equals_batch(spark):
-    import datetime as dt
-
+@pytest.mark.parametrize("parts", [1, 6])
+def test_concurrency_cpu_stream_has_every_poll(spark, parts):
     folder = os.path.join(data_root(), "sf0.01")
-    got = {(r.cluster, r.snapshot_ts): r for r in jobs.concurrency_cpu_stream(spark, folder)
-           .collect()}
-    con = duck_for(folder)
-    with_rows = {tuple(r) for r in con.execute(
+    work = tempfile.mkdtemp(prefix="cc-")
+    for relation in ("wlm_states", "hw_samples"):
+        _split(folder, relation, work, parts, None)
+    cc.concurrency_cpu_stream(spark, work, f"{work}/sink", f"{work}/ckpt",
+                              max_files=None if parts == 1 else 1)
+    polls = spark.read.parquet(os.path.join(folder, "polls.parquet"))
+    got = [tuple(r) for r in cc.concurrency_cpu_result(spark, polls, f"{work}/sink").collect()]
+    with_rows = {tuple(r) for r in duck_for(folder).execute(
         "SELECT DISTINCT cluster, snapshot_ts FROM wlm_states").fetchall()}
-    batch = {(r.cluster, r.snapshot_ts): r for r in jobs.cpu_vs_concurrency(spark, folder)
-             .collect() if (r.cluster, r.snapshot_ts) in with_rows}
-    wm = min(con.execute("SELECT max(ts) FROM hw_samples").fetchone()[0],
-             con.execute("SELECT max(snapshot_ts) FROM wlm_states").fetchone()[0]) \
-        - dt.timedelta(minutes=10)
-    assert set(got) <= set(batch)
-    for key, want in batch.items():
-        closes = key[1].replace(second=0, microsecond=0) + dt.timedelta(minutes=10)
-        if closes < wm:
-            assert key in got
-        if key in got:
-            r = got[key]
-            assert (r.running, r.queued, r.nodes_reporting) == (
-                want.running, want.queued, want.nodes_reporting)
-            assert (r.mean_cpu is None) == (want.mean_cpu is None)
-            if r.mean_cpu is not None:
-                assert abs(r.mean_cpu - want.mean_cpu) <= 1e-9 * max(1.0, abs(want.mean_cpu))
+    want = [tuple(r) for r in jobs.cpu_vs_concurrency(spark, folder).select(
+        "cluster", "snapshot_ts", "running", "queued", "mean_cpu", "nodes_reporting").collect()
+        if (r.cluster, r.snapshot_ts) in with_rows]
+    if parts == 1:
+        assert_rows_equal(got, want)
+    else:  # only samples may come too late
+        assert sorted(r[:4] for r in got) == sorted(r[:4] for r in want)
+
+
+@pytest.mark.parametrize("order", [None, "cluster", "reverse"])
+def test_streams_keep_late_polls_and_scans(spark, base, order):
+    """Files in stored order, cluster by cluster, and newest first; one at a time, one delivered
+    again, with a restart."""
+    work = tempfile.mkdtemp(prefix="late-")
+    staged = {}
+    for relation in ("polls", "scan_log"):
+        os.makedirs(f"{work}/{relation}")
+        os.makedirs(f"{work}/staged-{relation}")
+        files = _split(base, relation, f"{work}/staged-{relation}", 5, order)
+        staged[relation] = [*files[:3], files[1], *files[3:]]
+    for part in (slice(0, 3), slice(3, 6)):
+        for relation, files in staged.items():
+            for at, path in list(enumerate(files))[part]:
+                shutil.copy(path, f"{work}/{relation}/{relation}-{at}.parquet")
+        _late_streams(spark, base, work)
+    gauges = ["cluster", "snapshot_ts", "name", "value"]
+    assert_rows_equal(
+        [tuple(r) for r in st.metrics_stream_result(spark, f"{work}/metrics").select(*gauges).collect()],
+        [tuple(r) for r in jobs.workload_gauge_export(spark, base).select(*gauges).collect()])
+    history = jobs.query_history_refresh(spark, base)
+    assert_rows_equal(
+        [tuple(r) for r in st.history_stream_result(spark, f"{work}/history").select(*history.columns).collect()],
+        [tuple(r) for r in history.collect()])
+    want = duck_for(base).execute("""
+        SELECT cluster, rtrim(perm_table_name), date_trunc('hour', starttime), count(*),
+               count(DISTINCT query), CAST(sum("rows") AS BIGINT)
+        FROM (SELECT DISTINCT * FROM scan_log) GROUP BY ALL""").fetchall()
+    assert_rows_equal([tuple(r) for r in st.scan_hourly_result(spark, f"{work}/scans").collect()], want)
+
+
+def _late_streams(spark, base, work):
+    st.metrics_stream(spark, f"{work}/polls", base, f"{work}/metrics", f"{work}/c1", "redshift", max_files=1)
+    st.history_stream(spark, f"{work}/polls", base, f"{work}/history", f"{work}/c2", max_files=1)
+    st.scan_hourly_stream(spark, f"{work}/scan_log", f"{work}/scans", f"{work}/c3", max_files=1)
 
 
 def test_user_sessions_stream_equals_batch(spark, base):
