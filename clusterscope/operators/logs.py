@@ -108,11 +108,27 @@ def query_scan_summary(scans: DataFrame) -> DataFrame:
 def concurrency_timeline(summary: DataFrame) -> DataFrame:
     """Per cluster and UTC minute, how many queries had scan activity: a query is active
     from its first scan start to its last finished scan end (or its start)."""
+    minute, day = F.expr("INTERVAL 1 MINUTE"), F.expr("INTERVAL 1 DAY")
     start = minute_of("first_start")
     end = minute_of(F.coalesce("last_end", "first_start"))
-    minutes = F.when(end >= start, F.sequence(start, end, F.expr("INTERVAL 1 MINUTE")))
-    return (summary.select("cluster", F.explode(minutes).alias("minute"))
-            .groupBy("cluster", "minute").agg(F.count(F.lit(1)).alias("active_queries")))
+    # Each query adds one at its first minute and takes it back after its last, so a long
+    # query costs two rows. Only the finished counts are spread over minutes, day by day.
+    changes = (summary.where(end >= start)
+               .select("cluster", F.explode(F.array(
+                   F.struct(start.alias("minute"), F.lit(1).alias("by")),
+                   F.struct((end + minute).alias("minute"), F.lit(-1).alias("by")))).alias("c"))
+               .groupBy("cluster", "c.minute").agg(F.sum("c.by").alias("by")))
+    times = Window.partitionBy("cluster").orderBy("minute")
+    levels = (changes.select("cluster", F.col("minute").alias("_from"),
+                             (F.lead("minute").over(times) - minute).alias("_to"),
+                             F.sum("by").over(times).alias("active_queries"))
+              .where(F.col("active_queries") > 0))
+    days = levels.withColumn("_day", F.explode(F.sequence(
+        *(F.to_date(c).cast("timestamp_ntz") for c in ("_from", "_to")), day)))
+    return days.select(
+        "cluster", F.explode(F.sequence(F.greatest("_from", "_day"),
+                                        F.least("_to", F.col("_day") + day - minute), minute))
+        .alias("minute"), "active_queries")
 
 
 def distinct_active_users(scans: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -247,20 +247,11 @@ def disk_usage_rows(t: Telemetry, prefix: str) -> DataFrame:
     """Disk megabytes and capacity share per schema at every storage snapshot, with a
     ``default`` row for snapshots where no table qualifies, named and tagged for export."""
     usage = dk.schema_disk_usage(t["tbl_perm"], t.clean("block_list"), t["catalog"])
-    snaps = t["tbl_perm"].select("cluster", "snapshot_ts").distinct()
-    empty = snaps.join(usage, ["cluster", "snapshot_ts"], "left_anti").select(
-        "cluster", "snapshot_ts", F.lit("default").alias("schema"),
-        F.lit(0).cast("bigint").alias("mbytes"), F.lit(0.0).alias("pct"),
-        F.lit(True).alias("_default"))
-    rows = dk.schema_disk_pct(usage, t["polls"]).withColumn(
-        "_default", F.lit(False)).unionByName(empty)
-    cluster_tag = [F.lit("ClusterIdentifier"), F.col("cluster")]
-    tags = F.when(F.col("_default"), F.create_map(*cluster_tag)).otherwise(
-        F.create_map(*cluster_tag, F.lit("schema"), F.col("schema")))
+    rows = dk.schema_disk_pct(dk.fill_empty_snapshots(usage, t["tbl_perm"]), t["polls"])
     return rows.select(
         "cluster", "snapshot_ts", "schema", "mbytes", "pct",
         F.concat_ws(".", F.lit(prefix), F.lit("DiskSchemaUsage"), "schema", "cluster")
-        .alias("name"), epoch_seconds("snapshot_ts").alias("epoch"), tags.alias("tags"))
+        .alias("name"), epoch_seconds("snapshot_ts").alias("epoch"), dk.schema_tags().alias("tags"))
 
 
 def disk_gauge_export(spark: SparkSession, base: str, prefix: str = PREFIX,
@@ -364,10 +355,7 @@ def metric_feed(spark: SparkSession, base: str, prefix: str = PREFIX) -> DataFra
     """Every metric family of every poll in one long table labelled with its sinks."""
     t = Telemetry(spark, base)
     workload = mt.workload_metric_rows(t["polls"], t.clean("recents"), t.clean("wlm_states"))
-    workload_g = mt.to_gauges(workload, prefix).join(
-        workload.select("cluster", "snapshot_ts", F.col("metric").alias("family"),
-                        F.concat_ws(".", F.lit(prefix), "metric", "key", "cluster")
-                        .alias("name")), ["cluster", "snapshot_ts", "name"])
+    workload_g = mt.to_gauges(workload, prefix, keep=["metric"]).withColumnRenamed("metric", "family")
     resources = qp.query_resource_series(_profiles(t), prefix)
     disk = disk_usage_rows(t, prefix).select("cluster", "snapshot_ts", "name",
                                              F.col("pct").alias("value"))

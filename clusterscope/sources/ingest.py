@@ -53,7 +53,8 @@ def bad_row_reason(df: DataFrame, relation: str) -> F.Column:
 
 def ingest_relation(spark: SparkSession, relation: str, source: str, target: str) -> tuple:
     path = relation_path(source, relation)
-    check_schema(spark.read.parquet(path).schema, SCHEMAS[relation], relation)
+    # The merged schema has every column that any file has; Spark fails where types conflict.
+    check_schema(spark.read.option("mergeSchema", True).parquet(path).schema, SCHEMAS[relation], relation)
     df = spark.read.schema(SCHEMAS[relation]).parquet(path)
     tagged = df.withColumn("_reason", bad_row_reason(df, relation))
 

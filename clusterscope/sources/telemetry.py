@@ -98,6 +98,10 @@ class Telemetry:
             self._raw[relation] = df
         return self._raw[relation]
 
+    def is_clean(self, relation: str) -> bool:
+        """Whether the stored relation is free of exact copies."""
+        return self._layout(relation) == "clean"
+
     def clean(self, relation: str) -> DataFrame:
         df = self[relation]
         return df if self._layout(relation) == "clean" else exact_rows(df)

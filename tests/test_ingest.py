@@ -8,6 +8,8 @@ import tempfile
 
 import duckdb
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from clusterscope.schemas import EVENT_TIME, REQUIRED_COLUMNS, SCHEMAS, TELEMETRY_TABLES
 from clusterscope.sources.ingest import SchemaMismatch, ingest_telemetry
@@ -98,3 +100,18 @@ def test_time_range_reads_prune_date_partitions(spark):
     full = spark.read.parquet(os.path.join(target, "recents")).where(
         (F.col("snapshot_ts") >= F.lit(lo)) & (F.col("snapshot_ts") <= F.lit(hi)))
     assert df.count() == full.count() > 0
+
+
+@pytest.mark.parametrize("column, error", [
+    ("CAST(1 AS BIGINT) AS undeclared", SchemaMismatch),
+    ("'one' AS tick", (SchemaMismatch, PySparkException, Py4JJavaError))])
+def test_every_file_is_checked(spark, column, error):
+    source, target = tempfile.mkdtemp(prefix="many-"), tempfile.mkdtemp(prefix="ingest-")
+    polls = spark.read.parquet(os.path.join(data_root(), "odd", "polls.parquet"))
+    folder = os.path.join(source, "polls.parquet")
+    polls.coalesce(1).write.parquet(folder)
+    name = column.split()[-1]
+    other = polls.drop(name).selectExpr("*", column)
+    other.coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(error):
+        ingest_telemetry(spark, source, target, ["polls"])
