@@ -124,15 +124,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_
             found = [ngram_features(t.as_py(), lengths, bits, scratch).tobytes()
                      for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), pa.array(found, pa.binary())], ["toxic", "features"])
-
-    # At most 2 * rows_per_label ids, so this side has a fixed bound.
-    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-              .dropDuplicates(["doc_id"]).select(F.col("toxic").cast("int").alias("toxic"), "text")
-              .mapInArrow(features, "toxic int, features binary").collect())
-    weights, bias = fit_linear([np.frombuffer(r["features"], np.int32) for r in sample],
-                               np.array([r["toxic"] for r in sample]), share, bits)
-    return ToxicityModel(weights, bias, lengths)
+                [batch.column("place"), batch.column("toxic"), pa.array(found, pa.binary())],
+                ["place", "toxic", "features"])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, marks = [], []
+        for batch in batches:
+            marks += batch.column("toxic").to_pylist()
+            rows += [np.frombuffer(f.as_py(), np.int32) for f in batch.column("features")]
+        weights, bias = fit_linear(rows, np.array(marks, np.int32), share, bits)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([weights.astype(np.float32).tobytes()], pa.binary()), pa.array([bias], pa.float64())],
+            ["weights", "bias"])
+
+    # At most 2 * rows_per_label ids, so this side has a fixed bound. One task learns from them, in a
+    # fixed order, so a repeated task gives the same model; the driver gets the weights only.
+    fitted = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .dropDuplicates(["doc_id"])
+              .select(F.xxhash64("doc_id").alias("place"), F.col("toxic").cast("int").alias("toxic"), "text")
+              .mapInArrow(features, "place long, toxic int, features binary")
+              .repartition(1).sortWithinPartitions("place").select("toxic", "features")
+              .mapInArrow(fit, "weights binary, bias double").first())
+    if fitted is None:
+        return ToxicityModel(*fit_linear([], np.empty(0, np.int32), share, bits), lengths)
+    return ToxicityModel(np.frombuffer(fitted["weights"], np.float32), fitted["bias"], lengths)
 
 
 def _scorer(model: ToxicityModel):
