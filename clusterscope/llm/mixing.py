@@ -2,13 +2,14 @@
 
 Each source gets a mean repetition rate that brings its expected share of the output to its
 weight. A document's number of copies is drawn from the Poisson distribution with that mean, by
-inverting the distribution at a uniform number hashed from its id, so the same input and seed
-give the same output. The copies are then shuffled globally: a hash of id and copy number
-deals them to partitions and orders them there.
+inverting the distribution at a uniform number hashed from its id and text, so the same input and
+seed give the same output. The copies are then shuffled globally: a hash of id, text and copy
+number deals them to partitions and orders them there.
 
 Defined cases: rows without a source form a source of their own; a source that the weights
-don't name, or with a weight of zero or NULL, is left out; repeated rows get equal numbers of
-copies; texts, and columns with any other name, are passed through unread.
+don't name, or with a weight of zero or NULL, is left out; rows that repeat both doc_id and text get
+equal numbers of copies; rows without a doc_id are told apart by their texts; columns with any
+other name are passed through unread.
 """
 
 from __future__ import annotations
@@ -29,19 +30,17 @@ def even_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(F.count("*"), F.lit(power)).alias("weight"))
 
 
-def _rates(docs: DataFrame, weights: DataFrame, total: int | None) -> DataFrame:
+def _rates(docs: DataFrame, weights: DataFrame, total: int | None, folder: str) -> DataFrame:
     """(source, draws, chances): the Poisson distribution function of each source as a list.
     A mean above ``MAX_MEAN`` becomes the sum of several ``draws`` with equal means."""
-    sizes = docs.groupBy("source").agg(F.count("*").alias("n_rows"))
+    sizes = materialize(docs.groupBy("source").agg(F.count("*").alias("n_rows")), os.path.join(folder, "sizes"))
     named = (weights.where(F.col("weight") > 0).groupBy(F.col("source").alias("name"))
              .agg(F.sum("weight").cast("double").alias("weight")))
-    known = sizes.join(named, F.col("source").eqNullSafe(F.col("name")))
-    sums = known.agg(F.sum("weight").alias("weights"))
-    rows = sizes.agg(F.sum("n_rows").alias("rows")) if total is None else None
-    scale = known.crossJoin(sums) if rows is None else known.crossJoin(sums.crossJoin(rows))
-    mean = (F.col("weight") / F.col("weights") * (F.lit(total) if rows is None else F.col("rows"))
-            / F.col("n_rows"))
-    means = (scale.select("source", mean.alias("mean"))
+    known = materialize(sizes.join(named, F.col("source").eqNullSafe(F.col("name"))), os.path.join(folder, "known"))
+    whole = known.agg(F.sum("weight")).first()[0] or 1.0
+    rows = total if total is not None else sizes.agg(F.sum("n_rows")).first()[0] or 0
+    mean = F.col("weight") / whole * rows / F.col("n_rows")
+    means = (known.select("source", mean.alias("mean"))
              .withColumn("draws", F.ceil(F.col("mean") / MAX_MEAN).cast("int"))
              .withColumn("mean", F.col("mean") / F.col("draws")))
     terms = means.withColumn("k", F.explode(F.sequence(
@@ -61,19 +60,20 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total: int | None = None, s
     of ``docs`` if not given). ``copy_column`` names a column for the copy's number, from 1; it
     takes the place of a column of that name."""
     # Read back as a table of known size, so Spark broadcasts it only if it is small.
-    rates = materialize(_rates(docs, weights, total).withColumnRenamed("source", "name"),
-                        os.path.join(job_dir(docs.sparkSession, "mixing"), "rates"))
+    folder = job_dir(docs.sparkSession, "mixing")
+    rates = materialize(_rates(docs, weights, total, folder).withColumnRenamed("source", "name"),
+                        os.path.join(folder, "rates"))
     row = docs.select(F.struct("*").alias("row"))
 
     def copies(found, at):
-        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), at, "row.doc_id"), 11) / float(1 << 53)
+        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), at, "row.doc_id", "row.text"), 11) / float(1 << 53)
         return found + F.size(F.filter("chances", lambda c: c <= uniform))
 
     counted = (row.join(rates, F.col("row.source").eqNullSafe(F.col("name")))
                .withColumn("n", F.aggregate(F.sequence(F.lit(1), "draws"), F.lit(0), copies)))
     repeated = (counted.where("n > 0")
                 .select("row", F.explode(F.sequence(F.lit(1), "n")).alias("copy"))
-                .withColumn("place", F.xxhash64(F.lit(seed), F.lit("place"), "row.doc_id", "copy")))
+                .withColumn("place", F.xxhash64(F.lit(seed), F.lit("place"), "row.doc_id", "row.text", "copy")))
     mixed = repeated.repartition("place").sortWithinPartitions("place")
     fields = [F.col("row")[c].alias(c) for c in docs.columns if c != copy_column]
     return mixed.select(*fields, *([F.col("copy").alias(copy_column)] if copy_column else []))

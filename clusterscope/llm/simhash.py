@@ -130,18 +130,20 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, print) of every row; ``print`` is the fingerprint as a signed long."""
-    kept = docs.select("doc_id", "text")
+    """(doc_id, text_key, print) of every row; ``text_key`` is a hash of the text, and ``print`` the
+    fingerprint as a signed long."""
+    kept = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")],
                              np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))],
-                                             ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(found.view(np.int64))],
+                ["doc_id", "text_key", "print"])
 
     return kept.mapInArrow(run, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, "
-                                "print long")
+                                "text_key long, print long")
 
 
 def close_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -166,10 +168,9 @@ def close_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return found.select("node", "other").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                    max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, print, component_id) of every row; component_id is the smallest doc_id that
-    links reach, the row's own included."""
+def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprints of all rows, and (print, component, component_id) of each distinct one:
+    the smallest fingerprint and the smallest doc_id that links reach."""
     folder = job_dir(docs.sparkSession, "simhash")
     prints = materialize(fingerprints(docs, shingle_words), os.path.join(folder, "prints"))
     distinct = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first")),
@@ -178,16 +179,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     grouped = (distinct.join(parts.withColumnRenamed("node", "print"), "print", "left")
                .select("print", "first", F.coalesce("component", "print").alias("component")))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    members = materialize(grouped.join(smallest, "component").select("print", "component_id"),
+    members = materialize(grouped.join(smallest, "component").select("print", "component", "component_id"),
                           os.path.join(folder, "members"))
+    return prints, members
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                    max_bits: int = MAX_BITS) -> DataFrame:
+    """(doc_id, print, component_id) of every row; component_id is the smallest doc_id that
+    links reach, the row's own included."""
+    prints, members = _groups(docs, shingle_words, max_bits)
     return prints.join(members, "print").select("doc_id", "print", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                      max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one row of each group: that with the smallest doc_id. Where rows repeat a
-    doc_id, one of them stays; rows without a doc_id stay."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where(F.col("doc_id").isNull())))
+    """``docs`` with one row of each group: that with the smallest doc_id, or one without a doc_id
+    where the group has no other. Different texts under one doc_id are in groups of their own."""
+    prints, members = _groups(docs, shingle_words, max_bits)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
+    kept = (prints.join(members, "print").groupBy("component").agg(first.alias("first"))
+            .select(F.xxhash64("first.doc_id").alias("id_key"), "first.text_key"))
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id").alias("id_key"),
+                        F.xxhash64("text").alias("text_key"))
+    keys = ["id_key", "text_key"]
+    return keyed.join(kept, keys, "left_semi").dropDuplicates(keys).select("row.*")

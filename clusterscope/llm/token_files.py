@@ -216,8 +216,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         return _tokenize(data.value, end_id, by_word, kind)(batches)
 
     staging = os.path.join(job_dir(spark, "token-files"), "ids")
-    (docs.select("doc_id", "text").repartitionByRange("doc_id")
-     .sortWithinPartitions("doc_id", F.xxhash64("text"))
+    order = ["doc_id", F.xxhash64("text")]  # rows that share a doc_id may fill several ranges
+    (docs.select("doc_id", "text").repartitionByRange(*order)
+     .sortWithinPartitions(*order)
      .select(F.spark_partition_id().alias("range"), "doc_id", "text")
      .mapInArrow(tokenize, _STAGED.format(doc_id))
      .write.option("compression", "zstd").parquet(staging))

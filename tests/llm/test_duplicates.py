@@ -85,6 +85,17 @@ def test_simhash_groups_equal_brute_force(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected.values()))
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+    assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_one_of_each_group_stays_whatever_its_ids(spark):
+    rng = random.Random(6)
+    first, second, third = (" ".join(_words(rng, 300)) for _ in range(3))
+    rows = [(1, first), (1, second), (2, second), (None, first), (None, third), (None, third), (1, first)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, text_key string")
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == sorted([(first, 1), (second, 1), (third, None)])
 
 
 def test_lattice_points_are_nearest():

@@ -123,6 +123,9 @@ def test_mixing_reaches_target_weights(spark):
     one = mixing.mix_sources(docs.where("doc_id = 0"), weights, total=3000)
     assert abs(one.count() - 3000) < 300
     assert mixing.mix_sources(docs.limit(0), weights).count() == 0
+    unnamed = docs.select(F.lit(None).cast("long").alias("doc_id"), F.col("doc_id").cast("string").alias("text"), "source")
+    spread = mixing.mix_sources(unnamed, weights, total=3000)
+    assert abs(spread.count() - 3000) < 300 and spread.select("text").distinct().count() > 1000
     assert mixing.mix_sources(docs, mixing.even_weights(docs), copy_column="copy").columns.count("copy") == 1
 
 
