@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterscope.operators import clustering as cl
+from clusterscope.operators import costs as co
 from clusterscope.operators import disk as dk
+from clusterscope.operators import feed as fd
 from clusterscope.operators import hardware as hw
 from clusterscope.operators import history as hs
 from clusterscope.operators import logs as lg
@@ -16,7 +18,6 @@ from clusterscope.operators import metrics as mt
 from clusterscope.operators import query_profiles as qp
 from clusterscope.operators import tables as tb
 from clusterscope.operators import workload as wl
-from clusterscope.functions.columns import epoch_seconds
 from clusterscope.plans import poll_cycle as pc
 from clusterscope.plans.storage import job_dir, materialize
 from clusterscope.sinks.export import write_datapoints, write_gauges, write_history
@@ -243,15 +244,8 @@ def workload_gauge_export(spark: SparkSession, base: str, prefix: str = PREFIX,
     return gauges
 
 
-def disk_usage_rows(t: Telemetry, prefix: str) -> DataFrame:
-    """Disk megabytes and capacity share per schema at every storage snapshot, with a
-    ``default`` row for snapshots where no table qualifies, named and tagged for export."""
-    usage = dk.schema_disk_usage(t["tbl_perm"], t.clean("block_list"), t["catalog"])
-    rows = dk.schema_disk_pct(dk.fill_empty_snapshots(usage, t["tbl_perm"]), t["polls"])
-    return rows.select(
-        "cluster", "snapshot_ts", "schema", "mbytes", "pct",
-        F.concat_ws(".", F.lit(prefix), F.lit("DiskSchemaUsage"), "schema", "cluster")
-        .alias("name"), epoch_seconds("snapshot_ts").alias("epoch"), dk.schema_tags().alias("tags"))
+def _feed_relations(t: Telemetry) -> dict[str, DataFrame]:
+    return {r: t[r] if r in fd.BY_KEY else t.clean(r) for r in fd.RELATIONS}
 
 
 def disk_gauge_export(spark: SparkSession, base: str, prefix: str = PREFIX,
@@ -259,12 +253,10 @@ def disk_gauge_export(spark: SparkSession, base: str, prefix: str = PREFIX,
     """Schema disk use at every storage snapshot, written as gauge lines and as tagged
     JSON datapoints."""
     out = _target(spark, target, "disk_gauges")
-    table = materialize(disk_usage_rows(Telemetry(spark, base), prefix), f"{out}/table")
+    table = materialize(fd.disk_usage_rows(_feed_relations(Telemetry(spark, base)), prefix), f"{out}/table")
     write_gauges(table.select("cluster", "snapshot_ts", "name", F.col("pct").alias("value")),
                  f"{out}/gauges")
-    write_datapoints(table.select(F.concat_ws(".", F.lit(prefix), F.lit("DiskSchemaUsage"))
-                                  .alias("metric"), F.col("epoch").alias("timestamp"),
-                                  F.col("pct").alias("value"), "tags"), f"{out}/datapoints")
+    write_datapoints(fd.disk_datapoints(table, prefix), f"{out}/datapoints")
     return table
 
 
@@ -353,20 +345,8 @@ def carry_forward(spark: SparkSession, base: str, relation: str = "wlm_states")
 
 def metric_feed(spark: SparkSession, base: str, prefix: str = PREFIX) -> DataFrame:
     """Every metric family of every poll in one long table labelled with its sinks."""
-    t = Telemetry(spark, base)
-    workload = mt.workload_metric_rows(t["polls"], t.clean("recents"), t.clean("wlm_states"))
-    workload_g = mt.to_gauges(workload, prefix, keep=["metric"]).withColumnRenamed("metric", "family")
-    resources = qp.query_resource_series(_profiles(t), prefix)
-    disk = disk_usage_rows(t, prefix).select("cluster", "snapshot_ts", "name",
-                                             F.col("pct").alias("value"))
-    hardware = hw.hardware_gauges(hw.hardware_at_poll(t.clean("hw_samples"), t["polls"]),
-                                  prefix).withColumnRenamed("metric", "family")
-    return mt.metric_feed([
-        (workload_g, None, ["gauge"]),
-        (resources, "QueryLevelMetrics", ["gauge"]),
-        (disk, "DiskSchemaUsage", ["gauge", "datapoint"]),
-        (hardware, None, ["gauge"]),
-    ])
+    relations = _feed_relations(Telemetry(spark, base))
+    return fd.all_metrics(relations, fd.disk_usage_rows(relations, prefix), prefix)
 
 
 def workload_groups(spark: SparkSession, base: str, k: int = 8) -> DataFrame:
@@ -391,6 +371,13 @@ def metrics_stream(spark: SparkSession, base: str, prefix: str = PREFIX,
     return st.metrics_stream_result(spark, f"{out}/sink")
 
 
+def metric_feed_stream(spark: SparkSession, base: str, prefix: str = PREFIX,
+                       target: str | None = None) -> DataFrame:
+    out = _target(spark, target, "metric_feed_stream")
+    st.metric_feed_stream(spark, base, base, f"{out}/sink", f"{out}/checkpoint", prefix)
+    return st.metrics_stream_result(spark, f"{out}/sink")
+
+
 def history_stream(spark: SparkSession, base: str, kind: str = "query",
                    target: str | None = None) -> DataFrame:
     out = _target(spark, target, f"history_stream_{kind}")
@@ -468,3 +455,21 @@ def spill_pressure_by_queue(spark: SparkSession, base: str) -> DataFrame:
 def table_usage_trend(spark: SparkSession, base: str) -> DataFrame:
     """Daily scans per table name against the same weekday a week earlier."""
     return tb.table_usage_trend(Telemetry(spark, base).clean("scan_log"))
+
+
+def plan_vs_actual(spark: SparkSession, base: str) -> DataFrame:
+    """Rows the planner expected from each table scan next to the rows scanned."""
+    t = Telemetry(spark, base)
+    return co.plan_vs_actual(t.clean("explain_log"), t.clean("scan_log"))
+
+
+def resize_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Query time, queue wait and CPU load between changes of a cluster's node count."""
+    t = Telemetry(spark, base)
+    return co.resize_effect(t["polls"], t["wlm_states"], t.clean("hw_samples"))
+
+
+def statement_costs(spark: SparkSession, base: str) -> DataFrame:
+    """Execution and queue time, rows scanned and spills per statement shape."""
+    t = Telemetry(spark, base)
+    return co.statement_costs(t["recents"], t["wlm_states"], t["query_steps"], t.clean("scan_log"))

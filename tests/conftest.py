@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from clusterscope.schemas import TELEMETRY_TABLES
+from clusterscope.schemas import SCHEMAS, TELEMETRY_TABLES
 
 
 def data_root() -> str:
@@ -34,6 +34,13 @@ def spark():
     session.stop()
 
 
+def frame(spark, relation, rows):
+    """Rows given as dicts; columns not given are NULL."""
+    names = SCHEMAS[relation].fieldNames()
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows],
+                                 SCHEMAS[relation])
+
+
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

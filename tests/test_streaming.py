@@ -63,6 +63,27 @@ def test_metrics_stream_restart_and_redelivery(spark, base):
     assert_rows_equal(got, want)
 
 
+def test_metric_feed_stream_equals_batch(spark, base):
+    """Newest polls first, a restart between the files, and one of them delivered again."""
+    work = tempfile.mkdtemp(prefix="mf-")
+    staged, source = os.path.join(work, "staged"), os.path.join(work, "source")
+    os.makedirs(staged)
+    os.makedirs(source)
+    sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
+    first, second = _split(base, "polls", staged, 2, "reverse")
+    shutil.copy(first, source)
+    st.metric_feed_stream(spark, source, base, sink, ckpt, "redshift")
+    shutil.copy(second, source)
+    shutil.copy(first, os.path.join(source, "polls-again.parquet"))
+    st.metric_feed_stream(spark, source, base, sink, ckpt, "redshift")
+    columns = ["cluster", "snapshot_ts", "family", "name", "value", "sinks"]
+    want = jobs.metric_feed(spark, base).select(*columns).collect()
+    assert_rows_equal([tuple(r) for r in st.metrics_stream_result(spark, sink).select(*columns).collect()],
+                      [tuple(r) for r in want])
+    assert spark.read.text(f"{sink}/gauges").count() == sum(r["value"] is not None for r in want)
+    assert spark.read.json(f"{sink}/datapoints").count() == sum("datapoint" in r["sinks"] for r in want)
+
+
 @pytest.mark.parametrize("kind", ["query", "scan", "table"])
 def test_history_stream_equals_refresh(spark, base, kind):
     work = tempfile.mkdtemp(prefix="hs-")
