@@ -3,9 +3,9 @@
 A mask says which words of a short span count; the others may differ. Every span of every
 benchmark item is hashed under every mask, and so is every span of every document. Equal
 hashes are joined and give a diagonal, that is, how far the item is shifted against the
-document. On each diagonal the words are compared, and the stretch with the best balance of
-equal and differing words is a leak when it is long enough: at least ``min_words`` words, or the
-whole item when that is shorter, of which at least 80 % are equal.
+document. On each diagonal the words are compared, and the longest stretch of which at least 80 %
+are equal is a leak when it has at least ``min_words`` words, or is the whole item when that is
+shorter. Words may differ anywhere in it, also at its ends.
 
 Documents send only spans whose hash may occur in the benchmark to the join. That is told by
 a bitmap of fixed size, whatever the size of the benchmark; more items only let more spans
@@ -68,6 +68,22 @@ def best_stretch(equal: np.ndarray, min_share: float = MIN_SHARE) -> tuple[int,
     return int(np.argmin(sums[:end + 1])), end
 
 
+def longest_stretch(equal: np.ndarray, min_share: float = MIN_SHARE, equal_ends: bool = False) -> tuple[int, int]:
+    """(start, end) of the longest stretch of which at least ``min_share`` are equal words; with
+    ``equal_ends``, of those that start and end with one."""
+    sums = np.concatenate(([0.0], np.cumsum(equal))) - np.arange(len(equal) + 1) * min_share
+    starts = sums = np.round(sums, 6)
+    ends = np.arange(len(sums))
+    if equal_ends:
+        starts, ends = np.where(np.append(equal, False), sums, np.inf), np.flatnonzero(equal) + 1
+    if not len(ends):
+        return 0, 0
+    # The first place with a sum that low is the farthest start for an end.
+    first = np.searchsorted(-np.minimum.accumulate(starts), -sums[ends])
+    best = int(np.argmax(ends - first))
+    return int(first[best]), int(ends[best])
+
+
 def _spans(masks: tuple[str, ...], allowed: np.ndarray | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +144,7 @@ def _leaks(text: str | None, shifts: list[dict], min_words: int, min_share: floa
         item = word_hashes(shift["passage"])
         low, high = max(0, shift["shift"]), min(len(words), shift["shift"] + len(item))
         equal = words[low:high] == item[low - shift["shift"]:high - shift["shift"]]
-        start, end = best_stretch(equal, min_share)
+        start, end = longest_stretch(equal, min_share)
         if end - start >= min(min_words, len(item)):
             found = (int(equal[start:end].sum()), low + start, end - start)
             best[shift["passage"]] = max(best.get(shift["passage"], (0, 0, 0)), found)

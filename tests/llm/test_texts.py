@@ -101,6 +101,26 @@ def test_leaks_with_substitutions_are_found(spark):
     assert decontaminate.drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
 
 
+@pytest.mark.parametrize("size, changed", [(13, [0]), (13, [2]), (16, [2, 13]), (20, [1, 10, 18]), (40, [0, 3, 39])])
+def test_leaks_with_changed_words_near_their_ends_are_found(spark, size, changed):
+    words = [f"w{i}" for i in range(size)]
+    text = ["other" if i in changed else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(["before"] * 9 + text + ["after"] * 9))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    assert [tuple(r) for r in decontaminate.find_leaks(docs, benchmark).collect()] == [(1, 1, 9, size, size - len(changed))]
+
+
+def test_longest_stretch_equals_exhaustive_search():
+    rng = np.random.default_rng(5)
+    for ends in (False, True):
+        for _ in range(60):
+            equal = rng.random(30) < 0.7
+            sizes = [b - a for a in range(30) for b in range(a + 1, 31) if 5 * equal[a:b].sum() >= 4 * (b - a)
+                     and (not ends or equal[a] and equal[b - 1])]
+            start, end = decontaminate.longest_stretch(equal, 0.8, ends)
+            assert end - start == max(sizes, default=0) and 5 * equal[start:end].sum() >= 4 * (end - start)
+
+
 def test_mixing_reaches_target_weights(spark):
     docs = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.lit(1).alias("copy"), F.lit(2).alias("mean"),
