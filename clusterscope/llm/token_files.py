@@ -62,7 +62,7 @@ class Encoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        direct = {w for w in words if w.isalpha()} if self.plain else set()
+        direct = {w for w in words if w.isalpha() and w.islower()} if self.plain else set()
         rest = list(words - direct)
         found = dict(zip(rest, self._full([w.decode("utf-8", "surrogatepass") for w in rest])))
         found.update((w, self._direct(w.decode())) for w in direct)

@@ -161,6 +161,13 @@ def test_code_lengths_fill_the_code_space_within_the_limit(limit):
         assert (code.decode(*code.encode(part), len(part)) == part).all()
 
 
+def test_words_with_capitals_beside_special_tokens_get_their_ids():
+    text = "<|endoftext|> Hello World hello <| ABC"
+    with open(TOKENIZER, encoding="utf-8") as file:
+        found = token_files.Encoder(file.read(), by_word=True)(text)
+    assert found.tolist() == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark, tmp_path):
     long = "word, another one. " * 30000
     rows = [(9, "Hello, world! Don't stop.. A. b, <|endoftext|> É. ß"), (2, None), (5, ""), (-3, long), (5, "twice")]
