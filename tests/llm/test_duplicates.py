@@ -178,6 +178,26 @@ def test_chains_equal_exhaustive_search():
         assert score == pytest.approx(best.max())
 
 
+def _covered(spark, texts: list[list[str]]) -> dict[int, set[int]]:
+    """The places of words in each text that lie in passages it shares."""
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    covered = {i: set() for i in range(len(texts))}
+    for r in passages.shared_passages(docs).collect():
+        covered[r["doc_id"]].update(range(r["start_word"], r["start_word"] + r["n_words"]))
+        covered[r["other_id"]].update(range(r["other_start"], r["other_start"] + r["other_words"]))
+    return covered
+
+
+def test_all_passages_of_two_texts_are_found(spark):
+    rng = random.Random(9)
+    one, two, three = (_words(rng, 60) for _ in range(3))
+    left = one + _words(rng, 20) + two + _words(rng, 400) + three
+    right = three + _words(rng, 30) + one + _words(rng, 20) + two
+    covered = _covered(spark, [left, right])
+    assert covered[0] == {*range(60), *range(80, 140), *range(540, 600)}
+    assert covered[1] == {*range(60), *range(90, 150), *range(170, 230)}
+
+
 def test_hot_seed_makes_linear_rows(spark):
     """A line shared by all documents links each to one other, not to all."""
     rng = random.Random(8)
