@@ -198,6 +198,15 @@ def test_all_passages_of_two_texts_are_found(spark):
     assert covered[1] == {*range(60), *range(90, 150), *range(170, 230)}
 
 
+def test_every_repeat_of_a_shared_passage_is_found(spark):
+    rng = random.Random(10)
+    shared = _words(rng, 60)
+    often = [w for _ in range(3) for w in shared + _words(rng, 100)]
+    for once in (_words(rng, 30) + shared, shared + _words(rng, 31), _words(rng, 32) + shared):
+        covered = _covered(spark, [often, once])
+        assert covered[0] == {*range(60), *range(160, 220), *range(320, 380)} and len(covered[1]) == 60
+
+
 def test_hot_seed_makes_linear_rows(spark):
     """A line shared by all documents links each to one other, not to all."""
     rng = random.Random(8)
