@@ -207,6 +207,22 @@ def test_every_repeat_of_a_shared_passage_is_found(spark):
         assert covered[0] == {*range(60), *range(160, 220), *range(320, 380)} and len(covered[1]) == 60
 
 
+def test_passages_with_every_fifth_word_changed_are_found(spark):
+    """Made-up pairs of texts around a passage of 55 words, of which 10 or 11 are changed at random."""
+    rng = random.Random(11)
+    rows = []
+    for i in range(300):
+        shared = _words(rng, 55)
+        changed = list(shared)
+        for at in rng.sample(range(1, 54), 10 + i % 2):
+            changed[at] = "other"
+        rows += [(2 * i + k, " ".join(_words(rng, 40) + part + _words(rng, 40))) for k, part in enumerate((shared, changed))]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    pairs = {(r["other_id"], r["doc_id"]) for r in found}
+    assert pairs <= {(2 * i, 2 * i + 1) for i in range(300)}
+    assert len(pairs) >= 0.97 * 300
+
+
 def test_hot_seed_makes_linear_rows(spark):
     """A line shared by all documents links each to one other, not to all."""
     rng = random.Random(8)
