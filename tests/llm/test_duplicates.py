@@ -223,6 +223,18 @@ def test_passages_with_every_fifth_word_changed_are_found(spark):
     assert len(pairs) >= 0.97 * 300
 
 
+def test_passages_are_found_though_other_texts_quote_their_parts(spark):
+    rng = random.Random(12)
+    texts = []
+    for _ in range(12):
+        shared = _words(rng, 60)
+        texts += [_words(rng, 20) + part + _words(rng, 20)
+                  for part in (shared, shared, shared[:40], shared[20:], shared[:40], shared[20:], shared[5:45])]
+    covered = _covered(spark, texts)
+    for i, places in covered.items():
+        assert places == (set(range(20, 80)) if i % 7 < 2 else set())
+
+
 def test_hot_seed_makes_linear_rows(spark):
     """A line shared by all documents links each to one other, not to all."""
     rng = random.Random(8)
