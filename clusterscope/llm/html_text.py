@@ -3,7 +3,8 @@
 A page is read tag by tag into a stack of open elements. Elements that a new tag closes by
 implication (list items, table cells, paragraphs before blocks and so on) are closed, and end
 tags without a start are ignored. Text counts unless an element around it is hidden: scripts, styles
-and the like, ``hidden`` attributes, ``display:none`` and ``visibility:hidden``.
+and the like, ``hidden`` attributes, ``display:none`` and ``visibility:hidden``. Formulas and the labels
+of drawings are text; of a selection, the chosen option is, or all if it shows as a list.
 
 Blocks start new lines, and paragraphs, headings, lists and tables stand between blank lines.
 List items carry a dash or their number, with later lines indented. Table cells are aligned in
@@ -36,7 +37,9 @@ MAX_PAGES = 20
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe noframes xmp".split())
 UNSEEN = frozenset("script style title noscript iframe noframes template head datalist object "
-                   "audio video canvas svg math select".split())
+                   "audio video canvas".split())
+#: Parts of drawings and formulas that aren't shown where they stand.
+UNSEEN_PARTS = frozenset("desc defs metadata symbol marker pattern mask clippath annotation annotation-xml".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset".split())
 BLOCKS = SPACED | frozenset(
     "html body address article aside center details dialog dd div dt figcaption footer form header "
@@ -84,7 +87,7 @@ class Page:
 
 
 class Element:
-    __slots__ = ("tag", "gone", "veiled", "exact", "page", "count", "rows")
+    __slots__ = ("tag", "gone", "veiled", "exact", "page", "count", "rows", "options", "chosen")
 
     def __init__(self, tag: str, above: Element | None):
         self.tag = tag
@@ -92,6 +95,9 @@ class Element:
         self.page: Page | None = None
         self.count: int | None = None
         self.rows: list[list[str]] | None = None
+        #: Of a selection: each option's text and whether it is chosen (None if it can't be).
+        self.options: list[tuple[str, bool | None]] | None = None
+        self.chosen: bool | None = False
 
 
 def _width(text: str) -> int:
@@ -125,6 +131,8 @@ class Layout:
         if not (top.gone or top.veiled):
             if top.tag in ("table", "tr", "thead", "tbody", "tfoot") and not text.strip():
                 return
+            if top.tag in ("select", "optgroup") and self.within["select"]:
+                return
             self.pages[-1].write(unescape(text) if "&" in text else text, top.exact)
 
     def open(self, tag: str, attributes: str) -> None:
@@ -146,8 +154,10 @@ class Layout:
             if tag == "hr":
                 self.pages[-1].end_line(2)
             return
+        if tag == "select" and self.within["select"]:
+            return self.close("select")
         element = Element(tag, self.stack[-1])
-        element.gone = element.gone or tag in UNSEEN
+        element.gone = element.gone or tag in UNSEEN or tag in UNSEEN_PARTS and self.drawing()
         if attributes and ("hidden" in (low := attributes.lower()) or "style" in low):
             for name, value in ATTRIBUTE.findall(low):
                 style = re.sub(r"\s+", "", value)
@@ -156,9 +166,20 @@ class Layout:
                     element.veiled = "visibility:visible" not in style
         element.exact = element.exact or tag in ("pre", "textarea")
         if not element.gone:
-            if tag in BLOCKS:
+            if tag in BLOCKS and not (tag == "option" and self.within["select"]):
                 nested = tag in ("ul", "ol") and any(e.tag == "li" for e in self.stack[-2:])
                 self.pages[-1].end_line(2 if tag in SPACED and not nested else 1)
+            if tag == "text" and self.within["svg"]:
+                self.pages[-1].end_line(1)
+            if tag == "select":
+                names = dict(ATTRIBUTE.findall(attributes.lower()))
+                element.options = []
+                element.chosen = "multiple" in names or names.get("size", "1").strip("\"' ") not in ("", "0", "1")
+            elif tag == "option" and self._around("select"):
+                names = dict(ATTRIBUTE.findall(attributes.lower()))
+                element.chosen = True if "selected" in names else None if "disabled" in names else False
+                element.page = Page()
+                self.pages.append(element.page)
             if tag == "ol":
                 start = re.search(r"""\bstart\s*=\s*["']?(-?\d{1,9})""", attributes)
                 element.count = int(start[1]) if start else 1
@@ -174,6 +195,9 @@ class Layout:
         self.stack.append(element)
         self.within[tag] += 1
 
+    def drawing(self) -> bool:
+        return self.within["svg"] + self.within["math"] > 0
+
     def _around(self, tag: str) -> Element | None:
         return next((e for e in reversed(self.stack) if e.tag == tag and not e.gone),
                     None) if self.within[tag] else None
@@ -214,7 +238,9 @@ class Layout:
         if element.page:
             self.pages.pop()
             text = element.page.text()
-            if tag == "li":
+            if tag == "option":
+                self._around("select").options.append((text, element.chosen))
+            elif tag == "li":
                 owner = next((e for e in reversed(self.stack) if e.tag in ("ul", "ol", "menu")),
                              None) if self.within["ul"] + self.within["ol"] else None
                 mark = "- "
@@ -226,14 +252,31 @@ class Layout:
                 if not table.rows:
                     table.rows.append([])
                 table.rows[-1].append(text)
+        if element.options:
+            self._write_options(element)
+        if tag == "text" and self.within["svg"]:
+            self.pages[-1].end_line(1)
         if element.rows and any(any(row) for row in element.rows):
             self.pages[-1].end_line(2)
             self.pages[-1].write(align_rows([row for row in element.rows if any(row)]), True)
-        if tag in BLOCKS:
+        if tag in BLOCKS and not (tag == "option" and self.within["select"]):
             nested = tag in ("ul", "ol") and any(e.tag == "li" for e in self.stack[-2:])
             self.pages[-1].end_line(2 if tag in SPACED and not nested else 1)
 
 
+    def _write_options(self, element: Element) -> None:
+        """All options of a list that is open; else the last chosen one, or the first that can be."""
+        if element.chosen:
+            for text, _ in element.options:
+                self.pages[-1].end_line(1)
+                self.pages[-1].write(text, False)
+            self.pages[-1].end_line(1)
+            return
+        chosen = [text for text, chosen in element.options if chosen][-1:]
+        for text in chosen or [text for text, chosen in element.options if chosen is False][:1]:
+            self.pages[-1].write(text, False)
+
+
 def visible_text(html: str | None) -> str:
     html, layout, at = html or "", Layout(), 0
     ends: dict[str, int] = {}
@@ -262,6 +305,9 @@ def visible_text(html: str | None) -> str:
             layout.close(tag)
             continue
         layout.open(tag, found[3])
+        if found[3].endswith("/") and tag not in VOID and (tag in ("svg", "math") or layout.drawing()):
+            layout.close(tag)
+            continue
         if tag in RAW:
             if ends.get(tag, 0) >= 0 and ends.get(tag, -1) < at:
                 closing = re.compile(f"</{tag}", re.I).search(html, at)

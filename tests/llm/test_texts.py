@@ -214,7 +214,19 @@ def test_visible_text():
         "  a\n   b\n\n1 < 2 & 3 end")
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<div>", '<a "', "<script>", "<li>", "<ul><li>", "<table><td>", "</p>"])
+@pytest.mark.parametrize("page, text", [
+    ("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math> holds", "so x=2 holds"),
+    ("a<svg><title>no</title><defs/><desc>no</desc><text>north</text><path d='M0'/><text>south</text></svg>b", "a\nnorth\nsouth\nb"),
+    ("in <select>no<option>red<option selected>blue</select> ink", "in blue ink"),
+    ("in <select><option disabled>pick<option>red<option>blue</select> ink", "in red ink"),
+    ("<select multiple><option>red<option>blue</select>", "red\nblue"),
+    ("<table><tr><td><select><option>red<option>blue</select><td>ink</table>", "red  ink"),
+])
+def test_formulas_drawings_and_chosen_options_are_text(page, text):
+    assert html_text.visible_text(page) == text
+
+
+@pytest.mark.parametrize("piece", ["<select><option>", "<svg><text>", "<", "<a ", "<div>", '<a "', "<script>", "<li>", "<ul><li>", "<table><td>", "</p>"])
 def test_broken_pages_end_soon(piece):
     assert len(html_text.visible_text(piece * 20000)) <= (len(piece) + 2 * html_text.MAX_PAGES) * 20000
 
