@@ -47,6 +47,18 @@ def test_class_model_beats_word_counts_on_held_out_texts(spark):
     assert class_model.score_texts(docs.limit(0)).count() == 0
 
 
+def test_scores_do_not_depend_on_the_blocks_of_text(spark, monkeypatch):
+    """Made-up texts in two word sets that don't mix, with far more words than are clustered one by one."""
+    monkeypatch.setattr(class_model, "FREQUENT", 40)
+    rng = random.Random(7)
+    rows = [(i, " ".join(rng.choices([f"{'ab'[i % 2]}{k}" for k in range(300)], [1 / (k + 3) for k in range(300)], k=40)),
+             i % 7 == 2) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    few, many = ({r["doc_id"]: r["score"] for r in class_model.score_texts(docs.repartition(n, "doc_id")).collect()}
+                 for n in (2, 30))
+    assert few == pytest.approx(many)
+
+
 def test_exchange_separates_word_sets():
     table = np.zeros((20, 20))
     table[::2, ::2] = table[1::2, 1::2] = 5
