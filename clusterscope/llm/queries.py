@@ -13,6 +13,7 @@ from clusterscope.llm import (
     decontaminate,
     html_text,
     lattice,
+    line_dedup,
     mixing,
     passages,
     simhash,
@@ -112,3 +113,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return (toxicity.score_toxicity(docs, model)
             .select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten documents or more share: how many lines it
+    had and lost, and a checksum of what stays."""
+    kept = line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
