@@ -19,6 +19,7 @@ from clusterscope.llm import (
     simhash,
     token_files,
     toxicity,
+    whitening,
 )
 from clusterscope.plans.storage import job_dir
 
@@ -120,3 +121,10 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     had and lost, and a checksum of what stays."""
     kept = line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading 16 whitened components of every usable embedding. A deviation too large for a
+    long is NULL."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
