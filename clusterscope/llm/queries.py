@@ -16,6 +16,7 @@ from clusterscope.llm import (
     line_dedup,
     mixing,
     passages,
+    ranked_search,
     simhash,
     token_files,
     toxicity,
@@ -128,3 +129,8 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     long is NULL."""
     found = whitening.whiten(_table(spark, folder, "embeddings"))
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

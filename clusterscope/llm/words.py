@@ -15,7 +15,13 @@ PLACES = 4096
 PIECE = 1 << 22
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _GAPS = (string.whitespace + string.punctuation + "\0").encode()
-_TABLE = bytes(0 if b in _GAPS else b + 32 if 65 <= b <= 90 else b for b in range(256))
+
+def byte_table(gaps: bytes) -> bytes:
+    """What each byte of a text becomes: 0 between words, and lower case for A-Z."""
+    return bytes(0 if b in gaps else b + 32 if 65 <= b <= 90 else b for b in range(256))
+
+
+_TABLE = byte_table(_GAPS)
 _FACTORS = np.random.default_rng(20).integers(0, 1 << 63, PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -38,9 +44,9 @@ def _piece_hashes(data: bytes) -> np.ndarray:
     return mix(np.add.reduceat(terms, first) + sizes.astype(np.uint64))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One uint64 for each word of the text, in order."""
-    data = (text or "").encode("utf-8", "surrogatepass").translate(_TABLE)
+def word_hashes(text: str | None, table: bytes = _TABLE) -> np.ndarray:
+    """One uint64 for each word of the text, in order. ``table`` tells which bytes lie between words."""
+    data = (text or "").encode("utf-8", "surrogatepass").translate(table)
     if len(data) <= PIECE:
         return _piece_hashes(data)
     found, at = [], 0
