@@ -82,11 +82,11 @@ def statement_costs(recents: DataFrame, wlm: DataFrame, steps: DataFrame, scans:
                  F.count("*").alias("queries"), F.sum("exec_us").alias("exec_us"), F.sum("queue_us").alias("queue_us"),
                  F.sum("scanned").alias("rows_scanned"), F.count("spilled").alias("spilled_queries")))
     totals = costs.groupBy("cluster").agg(F.sum("exec_us").alias("total_us"))
-    counts = ("queries", "rows_scanned", "spilled_queries")
     zero = F.lit(0).cast("bigint")
     exec_us = F.coalesce("exec_us", zero)
     return (shaped.groupBy(*shape).agg(F.count("*").alias("statements"))
             .join(costs, shape, "left").join(totals, "cluster", "left")
-            .select(*shape, "statements", *(F.coalesce(c, zero).alias(c) for c in counts),
-                    (exec_us / 1e6).alias("exec_s"), (F.coalesce("queue_us", zero) / 1e6).alias("queue_s"),
+            .select(*shape, "statements", F.coalesce("queries", zero).alias("queries"), (exec_us / 1e6).alias("exec_s"),
+                    (F.coalesce("queue_us", zero) / 1e6).alias("queue_s"),
+                    *(F.coalesce(c, zero).alias(c) for c in ("rows_scanned", "spilled_queries")),
                     F.when(F.col("total_us") > 0, exec_us / F.col("total_us")).alias("exec_share")))

@@ -7,17 +7,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clusterscope.functions.columns import failed
+from clusterscope.operators import affinity as af
 from clusterscope.operators import clustering as cl
 from clusterscope.operators import costs as co
 from clusterscope.operators import disk as dk
 from clusterscope.operators import feed as fd
 from clusterscope.operators import hardware as hw
 from clusterscope.operators import history as hs
+from clusterscope.operators import incidents as inc
 from clusterscope.operators import logs as lg
 from clusterscope.operators import metrics as mt
 from clusterscope.operators import query_profiles as qp
+from clusterscope.operators import queues as qu
 from clusterscope.operators import tables as tb
 from clusterscope.operators import workload as wl
+from clusterscope.plans import history_merge as hm
 from clusterscope.plans import poll_cycle as pc
 from clusterscope.plans.storage import job_dir, materialize
 from clusterscope.sinks.export import write_datapoints, write_gauges, write_history
@@ -272,7 +277,9 @@ def _profiles(t: Telemetry, until=None) -> DataFrame:
     return qp.query_profile(wlm, steps, catalog, bcast, plan)
 
 
-def _stored(spark: SparkSession, history: DataFrame, path: str, columns) -> DataFrame:
+def _stored(spark: SparkSession, history: DataFrame, root: str, columns) -> DataFrame:
+    """Write a new version beside the old ones, so a job that dies midway leaves the last one whole."""
+    path = vs.version_path(root, vs.next_version(spark, root))
     write_history(history, path)
     # With the schema given, a cluster named 007 doesn't turn into the number 7.
     return spark.read.schema(history.schema).parquet(path).select(*columns)
@@ -281,7 +288,8 @@ def _stored(spark: SparkSession, history: DataFrame, path: str, columns) -> Data
 def query_history_refresh(spark: SparkSession, base: str, target: str | None = None,
                           until=None) -> DataFrame:
     """Fold every poll's filled query profile into one row per query, mark queries no
-    longer seen as Done and store the table (replaced on rerun)."""
+    longer seen as Done and store the table, each run as a new version. To keep queries that later
+    exports no longer hold, use ``history_merge``."""
     t = Telemetry(spark, base)
     history = hs.mark_done(hs.query_history(qp.fill_query_profile(_profiles(t, until))))
     out = _target(spark, target, "query_history")
@@ -317,14 +325,14 @@ def table_history_refresh(spark: SparkSession, base: str, target: str | None = N
     stored = vs.committed_versions(spark, out)
     if stored:
         history = hs.merge_table_history(vs.read_latest(spark, out), history)
-    vs.write_version(history, out, stored[-1] + 1 if stored else 0)
+    vs.write_version(history, out, vs.next_version(spark, out))
     return vs.read_latest(spark, out)
 
 
 def scan_history_refresh(spark: SparkSession, base: str, target: str | None = None,
                          mode: str = "upsert") -> DataFrame:
     """Fold every poll's scan profile of running queries into one row per query, table
-    and queue and store it."""
+    and queue and store it, each run as a new version."""
     t = Telemetry(spark, base)
     profiles = qp.query_scan_profile(t.clean("wlm_states"), t.clean("scan_log"))
     history = hs.scan_history(profiles, mode)
@@ -332,6 +340,12 @@ def scan_history_refresh(spark: SparkSession, base: str, target: str | None = No
     return _stored(spark, history, out, hs.SCAN_HISTORY_COLUMNS)
 
 
+def history_merge(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Merge the daily exports at ``base`` into lasting query, table and scan histories, and report what each
+    changed. Exports merged before are left out; ``plans.history_merge.stored_history`` reads the histories."""
+    return hm.merge_pending(spark, base, _target(spark, target, "history_merge"))
+
+
 def sample_by_cadence(spark: SparkSession, base: str, relation: str = "tbl_info",
                       period: int = 1000) -> DataFrame:
     t = Telemetry(spark, base)
@@ -473,3 +487,28 @@ def statement_costs(spark: SparkSession, base: str) -> DataFrame:
     """Execution and queue time, rows scanned and spills per statement shape."""
     t = Telemetry(spark, base)
     return co.statement_costs(t["recents"], t["wlm_states"], t["query_steps"], t.clean("scan_log"))
+
+
+def table_affinity(spark: SparkSession, base: str) -> DataFrame:
+    """Tables that the same queries scan together, to choose matching distribution keys."""
+    return af.table_affinity(Telemetry(spark, base)["scan_log"])
+
+
+def queue_blockers(spark: SparkSession, base: str) -> DataFrame:
+    """Queries that held up others, by their share of each queue's waiting."""
+    t = Telemetry(spark, base)
+    return qu.queue_blockers(t.clean("wlm_states"), t["query_steps"], t["catalog"])
+
+
+def queue_saturation(spark: SparkSession, base: str) -> DataFrame:
+    """Slots in use and queries waiting per poll and queue, next to the configured slots."""
+    t = Telemetry(spark, base)
+    return qu.queue_saturation(t["polls"], t.clean("wlm_states"), t["queue_config"])
+
+
+def metric_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches of polls during which CPU, disk use or a queue stayed above its limit."""
+    t = Telemetry(spark, base)
+    read = t["polls"].where(~failed("wlm_states")).select("cluster", "snapshot_ts")
+    wlm = t.clean("wlm_states").join(read, ["cluster", "snapshot_ts"], "left_semi")
+    return inc.metric_incidents(t["polls"], inc.gauge_values(wlm, hw.hardware_at_poll(t.clean("hw_samples"), t["polls"])))

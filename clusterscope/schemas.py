@@ -77,9 +77,14 @@ SCHEMAS: dict[str, StructType] = {
     "hw_samples": _schema(
         ("cluster", S), ("node", S), ("metric", S), ("unit", S), ("ts", TS), ("value", D),
     ),
+    "queue_config": _schema(
+        ("cluster", S), ("snapshot_ts", TS), ("service_class", L), ("queue_name", S), ("num_slots", L),
+    ),
 }
 
-TELEMETRY_TABLES: tuple[str, ...] = tuple(SCHEMAS)
+#: Settings that people made, exported beside the telemetry.
+SETTINGS_TABLES: tuple[str, ...] = ("queue_config",)
+TELEMETRY_TABLES: tuple[str, ...] = tuple(t for t in SCHEMAS if t not in SETTINGS_TABLES)
 
 # Columns that are never NULL in a well-formed export, per relation.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -103,6 +108,7 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
                   "segment", "slice", "starttime", "step", "userid"),
     "explain_log": ("cluster", "logged_ts", "nodeid", "plannode", "query", "userid"),
     "hw_samples": ("cluster", "metric", "node", "ts", "unit"),
+    "queue_config": ("cluster", "queue_name", "service_class", "snapshot_ts"),
 }
 
 # Event-time column that dates each relation's rows (used for date partitioning).
@@ -111,6 +117,7 @@ EVENT_TIME: dict[str, str] = {
     "recents": "snapshot_ts", "catalog": "snapshot_ts", "tbl_perm": "snapshot_ts",
     "block_list": "snapshot_ts", "tbl_info": "snapshot_ts", "scan_log": "starttime",
     "bcast_log": "logged_ts", "explain_log": "logged_ts", "hw_samples": "ts",
+    "queue_config": "snapshot_ts",
 }
 
 # The ten hardware metrics a warehouse node reports, each with its unit, in the order the

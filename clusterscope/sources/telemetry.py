@@ -46,6 +46,20 @@ def read_telemetry_stream(spark: SparkSession, relation: str, folder: str,
                           file_glob=file_glob or f"{relation}*.parquet")
 
 
+def log_files(spark: SparkSession, relation: str, base: str) -> DataFrame:
+    """Streaming read of a relation's files in an export folder, whether the relation is one file, a
+    folder of files, or a folder that ``sources.ingest`` wrote."""
+    path = relation_path(base, relation)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return read_telemetry(spark, relation, os.path.join(base, relation), stream=True)
+    if fs.getFileStatus(p).isDirectory():
+        return read_telemetry(spark, relation, path, stream=True)
+    return read_telemetry(spark, relation, base, stream=True, file_glob=f"{relation}.parquet")
+
+
 def exact_rows(df: DataFrame) -> DataFrame:
     """Drop rows that are exact copies of another row.
 

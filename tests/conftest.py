@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from clusterscope.schemas import SCHEMAS, TELEMETRY_TABLES
+from clusterscope.schemas import SCHEMAS
 
 
 def data_root() -> str:
@@ -44,7 +44,7 @@ def frame(spark, relation, rows):
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TELEMETRY_TABLES:
+    for t in SCHEMAS:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
