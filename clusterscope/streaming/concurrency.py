@@ -1,8 +1,9 @@
 """Queue load next to CPU, from two streams that meet in event time.
 
-The queue stream stores its distinct entries and never drops any. The sample stream keeps the CPU
-sum and count of each node and minute, and closes a minute once its watermark is past the time
-at which samples may still arrive for the polls that read it. A reader joins both on cluster and
+The queue stream stores its distinct entries by day and counts the polls that a batch touches, so entries
+are not read again once their polls are complete, and none is dropped however late it comes. The sample stream
+keeps the CPU sum and count of each node and minute, and closes a minute once its watermark is past the
+time at which samples may still arrive for the polls that read it. A reader joins both on cluster and
 minute, so each poll shows once, with all samples that came in time.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clusterscope.functions.columns import minute_of, node_expected, state_is, utc_instant, utc_wall
 from clusterscope.sources.telemetry import read_telemetry_stream
-from clusterscope.streaming.state import write_part
+from clusterscope.streaming.state import distinct_values, read_slices, write_part, write_slices
 
 #: A poll reads the minute that began four minutes before its own.
 READ_LAG_MINUTES = 4
@@ -30,7 +31,13 @@ def concurrency_cpu_stream(spark: SparkSession, source: str, target: str, checkp
         "_event", f"{int(delay_minutes)} minutes")
 
     def store_queue(batch: DataFrame, batch_id: int) -> None:
-        write_part(batch.drop("_event").distinct(), f"{target}/queue", batch_id)
+        entries, day = batch.drop("_event"), F.date_format("snapshot_ts", "yyyy-MM-dd")
+        write_slices(entries.distinct().withColumn("slice", day), f"{target}/queue", batch_id)
+        kept = read_slices(spark, f"{target}/queue", distinct_values(entries, day), entries.schema, batch_id + 1)
+        touched = kept.join(entries.select(*POLL).distinct(), POLL, "left_semi").distinct()
+        write_part(touched.groupBy(*POLL).agg(F.count_if(state_is("Running")).alias("running"),
+                                              F.count_if(state_is("QueuedWaiting")).alias("queued")),
+                   f"{target}/polls", batch_id)
 
     samples = read_telemetry_stream(spark, "hw_samples", source, max_files=max_files)
     # The poll comes up to five minutes after the start of the minute it reads.
@@ -60,9 +67,8 @@ def concurrency_cpu_stream(spark: SparkSession, source: str, target: str, checkp
 def concurrency_cpu_result(spark: SparkSession, polls: DataFrame, target: str) -> DataFrame:
     """Per poll with queue entries: running and queued counts, and the mean CPU over the poll's
     expected nodes in the minute read for it."""
-    entries = spark.read.parquet(f"{target}/queue").drop("batch").distinct()
-    counts = entries.groupBy(*POLL).agg(F.count_if(state_is("Running")).alias("running"),
-                                        F.count_if(state_is("QueuedWaiting")).alias("queued"))
+    counts = (spark.read.parquet(f"{target}/polls").groupBy(*POLL)
+              .agg(F.max_by(F.struct("running", "queued"), "batch").alias("last")).select(*POLL, "last.*"))
     # Update mode delivers whole values, so the last one of each minute holds.
     cpu = (spark.read.parquet(f"{target}/cpu").groupBy("cluster", "node", "minute")
            .agg(F.max_by(F.col("total") / F.col("n"), "batch").alias("mean")))
