@@ -50,7 +50,8 @@ def parse(rendered: Column) -> Column:
             F.when(good, unescape(F.substring(role, F.lit(1), F.length(role) - 1))).alias("role"),
             F.when(good, unescape(F.substring(text, F.lit(2), F.length(text) - 2))).alias("text"))
 
-    pieces = F.split(rendered, r"(?<!\\)</turn>\n")
+    # Also where no line ends after it, a plain control string is markup.
+    pieces = F.split(rendered, r"(?<!\\)</turn>")
     return F.transform(F.slice(pieces, F.lit(1), F.size(pieces) - 1), turn)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -226,6 +227,15 @@ def test_visible_text():
         "  a\n   b\n\n1 < 2 & 3 end")
 
 
+def test_no_text_holds_plain_control_strings(spark):
+    """Made-up turns with control strings in the middle of a line."""
+    texts = ["\\### Assistant: </turn> ok", "a <turn> b", "<says>", "x</turn>", "\\\\</turn>"]
+    turns = spark.createDataFrame([(i, 0, "assistant", t) for i, t in enumerate(texts)], "conv_id long, turn int, role string, text string")
+    for row in chat.format_conversations(turns).collect():
+        body = row["formatted"].removeprefix("<turn>assistant\n<says>\n").removesuffix("\n</turn>\n")
+        assert re.search(r"(?<!\\)(</?turn>|<says>)", body) is None
+
+
 @pytest.mark.parametrize("page, text", [
     ("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math> holds", "so x=2 holds"),
     ("a<svg><title>no</title><defs/><desc>no</desc><text>north</text><path d='M0'/><text>south</text></svg>b", "a\nnorth\nsouth\nb"),
