@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
@@ -35,6 +37,13 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once as Parquet and return the written table, cutting the lineage so
-    that several sinks read the result instead of recomputing it."""
-    df.write.mode("overwrite").parquet(path)
+    that several sinks read the result instead of recomputing it. Nothing needs the shuffle files of the
+    write after that, so they go at once and long jobs don't fill the executors' disks."""
+    conf = df.sparkSession.conf
+    before = conf.get(RELEASE_SHUFFLES, "false")
+    conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        conf.set(RELEASE_SHUFFLES, before)
     return df.sparkSession.read.parquet(path)
