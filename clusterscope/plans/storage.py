@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_made: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,7 +33,18 @@ def shared_root(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of one job under the shared root."""
-    return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    folder = os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    _made.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str, name: str) -> None:
+    """Remove the intermediate table ``name`` of a folder that ``job_dir`` made in this process, once
+    nothing reads it any more. Any other folder is refused."""
+    if folder not in _made or os.path.basename(name) != name or name in ("", ".", ".."):
+        raise ValueError(f"{folder}/{name} was not made by this run")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, name)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
