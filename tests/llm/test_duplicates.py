@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -245,3 +246,21 @@ def test_hot_seed_makes_linear_rows(spark):
     assert found.count() <= 4 * 120
     assert found.select("doc_id").union(found.select("other_id")).distinct().count() == 120
     assert found.agg(F.min("n_words")).first()[0] >= 60
+
+
+def test_screen_for_passages_equals_exhaustive_search():
+    rng = np.random.default_rng(12)
+    rows, expected = [], []
+    for i in range(300):
+        size, other_size, at, other_at = (int(x) for x in rng.integers((40, 40, 0, 0), (120, 120, 40, 40)))
+        left, right = (rng.integers(0, 200, n).astype(np.uint8) for n in (size, other_size))
+        before, after = min(at, other_at), min(size - at, other_size - other_at)
+        same = rng.random(before + after) < rng.choice([0.1, 0.75, 0.8, 0.85, 1])
+        right[other_at - before:other_at + after][same] = left[at - before:at + after][same]
+        same = left[at - before:at + after] == right[other_at - before:other_at + after]
+        equal = np.concatenate((np.zeros(64, bool), same, np.zeros(64, bool)))[before:before + 128]  # nothing equals beyond the ends
+        expected.append(any(5 * equal[a:b].sum() >= 4 * (b - a) for a in range(len(equal)) for b in range(a + 50, len(equal) + 1)))
+        rows.append((left.tobytes(), right.tobytes(), at, other_at))
+    left, right, at, other_at = zip(*rows)
+    found = passages.may_hold_passage(pa.array(left), pa.array(right), np.array(at), np.array(other_at), 50, 0.8)
+    assert found.tolist() == expected and 50 < sum(expected) < 250
