@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clusterscope.functions.columns import PLACEHOLDER_END, epoch_seconds
+from clusterscope.operators.catalog import latest_users
 from clusterscope.operators.hardware import distinct_polls
 from clusterscope.operators.metrics import queue_metric_rows
 from clusterscope.operators.workload import wlm_queue_stats
@@ -17,10 +19,15 @@ LIMITS = {"CPUUtilization": 90.0, "PercentageDiskSpaceUsed": 90.0, "WlmQueuedQue
 MAX_GAP_MINUTES = 5
 
 
+def hardware_values(at_poll: DataFrame) -> DataFrame:
+    """``(cluster, snapshot_ts, family, gauge, value)``: hardware means by node."""
+    return at_poll.select(*POLL, F.col("metric").alias("family"), F.col("node").alias("gauge"), "value")
+
+
 def gauge_values(wlm: DataFrame, at_poll: DataFrame) -> DataFrame:
-    """``(cluster, snapshot_ts, family, gauge, value)``: hardware means by node, and queue figures by queue."""
+    """``hardware_values``, and queue figures by queue."""
     queues = queue_metric_rows(wlm_queue_stats(wlm))
-    return (at_poll.select(*POLL, F.col("metric").alias("family"), F.col("node").alias("gauge"), "value")
+    return (hardware_values(at_poll)
             .unionByName(queues.select(*POLL, F.col("metric").alias("family"), F.col("key").alias("gauge"), "value")))
 
 
@@ -45,3 +52,40 @@ def metric_incidents(polls: DataFrame, values: DataFrame, limits: Mapping[str, f
                  F.count(F.lit(1)).alias("polls"), F.max("value").alias("peak"),
                  F.min(F.struct((-F.col("value")).alias("low"), "snapshot_ts"))["snapshot_ts"].alias("peak_at"))
             .where(F.col("polls") >= min_polls).drop("run"))
+
+
+def _hours(start: str, end: str):
+    """Numbers of the hours that an interval touches; at least that of its start."""
+    first, last = (F.floor(epoch_seconds(c) / 3600) for c in (start, end))
+    return F.sequence(first, F.greatest(first, last))
+
+
+def incident_suspects(incidents: DataFrame, scans: DataFrame, catalog: DataFrame, top: int = 5,
+                      lead_minutes: int = 5) -> DataFrame:
+    """The ``top`` queries by rows scanned during each incident of a node, with their users.
+
+    Gauges are up to ``lead_minutes`` older than their poll, so an incident's time begins that much earlier.
+    Scans meet incidents by the hours both touch, and count in the first common hour only. Unfinished scans
+    count at their start. ``scans`` must be free of exact copies.
+    """
+    incident = ["cluster", "node", "started_at"]
+    windows = incidents.select(
+        "cluster", F.col("gauge").alias("node"), "started_at", "ended_at", "peak",
+        (F.col("started_at") - F.make_dt_interval(mins=F.lit(lead_minutes))).alias("since"))
+    windows = windows.withColumn("hours", _hours("since", "ended_at")).select(
+        "*", F.col("hours")[0].alias("first"), F.explode("hours").alias("hour")).drop("hours")
+    end = F.when(F.col("endtime") <= F.expr(PLACEHOLDER_END), F.col("starttime")).otherwise(F.col("endtime"))
+    work = (scans.select("cluster", "query", "userid", "rows", "starttime", end.alias("until"))
+            .groupBy("cluster", "query", "starttime", "until").agg(F.sum("rows").alias("rows"), F.min("userid").alias("userid"))
+            .withColumn("hours", _hours("starttime", "until"))
+            .select("*", F.col("hours")[0].alias("begun"), F.explode("hours").alias("hour")).drop("hours"))
+    during = (windows.join(work, ["cluster", "hour"])
+              .where((F.col("hour") == F.greatest("first", "begun")) & (F.col("starttime") <= F.col("ended_at"))
+                     & (F.col("until") >= F.col("since")))
+              .groupBy(*incident, "ended_at", "peak", "query").agg(F.sum("rows").alias("rows_scanned"), F.min("userid").alias("userid")))
+    total = F.sum("rows_scanned").over(Window.partitionBy(*incident))
+    order = Window.partitionBy(*incident).orderBy(F.desc("rows_scanned"), "query")
+    return (during.withColumn("row_share", F.when(total != 0, F.col("rows_scanned") / total))
+            .withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top)
+            .join(latest_users(catalog), ["cluster", "userid"], "left")
+            .select(*incident, "ended_at", "peak", "rank", "query", "username", "rows_scanned", "row_share"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clusterscope.functions.columns import failed
 from clusterscope.operators import affinity as af
+from clusterscope.operators import chargeback as cb
 from clusterscope.operators import clustering as cl
 from clusterscope.operators import costs as co
 from clusterscope.operators import disk as dk
@@ -16,10 +17,12 @@ from clusterscope.operators import feed as fd
 from clusterscope.operators import hardware as hw
 from clusterscope.operators import history as hs
 from clusterscope.operators import incidents as inc
+from clusterscope.operators import lineage as ln
 from clusterscope.operators import logs as lg
 from clusterscope.operators import metrics as mt
 from clusterscope.operators import query_profiles as qp
 from clusterscope.operators import queues as qu
+from clusterscope.operators import slowness as sl
 from clusterscope.operators import tables as tb
 from clusterscope.operators import workload as wl
 from clusterscope.plans import history_merge as hm
@@ -512,3 +515,38 @@ def metric_incidents(spark: SparkSession, base: str) -> DataFrame:
     read = t["polls"].where(~failed("wlm_states")).select("cluster", "snapshot_ts")
     wlm = t.clean("wlm_states").join(read, ["cluster", "snapshot_ts"], "left_semi")
     return inc.metric_incidents(t["polls"], inc.gauge_values(wlm, hw.hardware_at_poll(t.clean("hw_samples"), t["polls"])))
+
+
+def cpu_incident_suspects(spark: SparkSession, base: str) -> DataFrame:
+    """The queries that scanned most during each stretch of high CPU load, with their users."""
+    t = Telemetry(spark, base)
+    cpu = hw.hardware_at_poll(t.clean("hw_samples"), t["polls"]).where("metric = 'CPUUtilization'")
+    incidents = inc.metric_incidents(t["polls"], inc.hardware_values(cpu))
+    return inc.incident_suspects(incidents, t.clean("scan_log"), t["catalog"])
+
+
+def query_time_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Where each query's time went: waiting, scans, broadcasts or other work."""
+    t = Telemetry(spark, base)
+    return sl.query_time_breakdown(t["scan_log"], t["bcast_log"], t["wlm_states"])
+
+
+def slice_skew(spark: SparkSession, base: str) -> DataFrame:
+    """Tables whose scans wait for one slow or overfull slice."""
+    return sl.slice_skew(Telemetry(spark, base).clean("scan_log"))
+
+
+def statement_slowdowns(spark: SparkSession, base: str) -> DataFrame:
+    """Median time of each statement shape by week, against the last week in which it ran."""
+    return sl.statement_slowdowns(Telemetry(spark, base)["recents"])
+
+
+def table_lineage(spark: SparkSession, base: str) -> DataFrame:
+    """The tables that each table is filled from, directly or through others."""
+    return ln.table_lineage(Telemetry(spark, base)["recents"])
+
+
+def cluster_chargeback(spark: SparkSession, base: str) -> DataFrame:
+    """Node hours by cluster, month and user, idle time apart."""
+    t = Telemetry(spark, base)
+    return cb.cluster_chargeback(t["polls"], t.clean("wlm_states"), t["query_steps"], t["catalog"])
