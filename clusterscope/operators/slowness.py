@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clusterscope.functions.columns import PLACEHOLDER_END, epoch_micros
@@ -19,7 +19,7 @@ def finished(logs: DataFrame) -> DataFrame:
     return logs.where((F.col("endtime") > F.expr(PLACEHOLDER_END)) & (F.col("endtime") >= F.col("starttime")))
 
 
-def _seconds(micros) -> F.Column:
+def _seconds(micros: Column) -> Column:
     return micros / F.lit(1e6)
 
 
