@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clusterscope.plans import jobs
+from clusterscope.schemas import SCHEMAS
 from clusterscope.streaming import concurrency as cc
 from clusterscope.streaming import streams as st
 from conftest import assert_rows_equal, data_root, duck_for
@@ -307,3 +308,25 @@ def test_hardware_stream_survives_restart(spark, base):
     batch = [tuple(r) for r in jobs.hardware_minute_avg(spark, base).select(*cols).collect()]
     max_ts = duck_for(base).execute("SELECT max(ts) FROM hw_samples").fetchone()[0]
     assert_rows_equal(got, _closed(batch, 1, max_ts))
+
+
+@pytest.fixture(scope="module")
+def folders(base):
+    """The tables of ``base``, each as a folder of two files."""
+    root = tempfile.mkdtemp(prefix="folders-")
+    for name in os.listdir(base):
+        relation = name.removesuffix(".parquet")
+        os.makedirs(os.path.join(root, name))
+        if os.path.isfile(os.path.join(base, name)) and relation in SCHEMAS:
+            _split(base, relation, os.path.join(root, name), 2, None)
+    return root
+
+
+@pytest.mark.parametrize("name, options", [
+    ("concurrency_cpu_stream", {}),
+])
+def test_streams_read_tables_that_are_folders(spark, base, folders, name, options):
+    want = getattr(jobs, name)(spark, base, **options)
+    assert not want.isEmpty()
+    assert_rows_equal([tuple(r) for r in getattr(jobs, name)(spark, folders, **options).select(*want.columns).collect()],
+                      [tuple(r) for r in want.collect()])
