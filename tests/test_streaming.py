@@ -325,6 +325,7 @@ def folders(base):
 @pytest.mark.parametrize("name, options", [
     ("concurrency_cpu_stream", {}),
     ("cpu_sliding_stream", {}),
+    ("hardware_stream", {}),
 ])
 def test_streams_read_tables_that_are_folders(spark, base, folders, name, options):
     want = getattr(jobs, name)(spark, base, **options)
