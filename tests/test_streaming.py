@@ -326,6 +326,7 @@ def folders(base):
     ("concurrency_cpu_stream", {}),
     ("cpu_sliding_stream", {}),
     ("hardware_stream", {}),
+    ("history_stream", {}),
 ])
 def test_streams_read_tables_that_are_folders(spark, base, folders, name, options):
     want = getattr(jobs, name)(spark, base, **options)
