@@ -327,6 +327,7 @@ def folders(base):
     ("cpu_sliding_stream", {}),
     ("hardware_stream", {}),
     ("history_stream", {}),
+    ("long_query_alerts", {"limit_us": 1000}),
 ])
 def test_streams_read_tables_that_are_folders(spark, base, folders, name, options):
     want = getattr(jobs, name)(spark, base, **options)
