@@ -328,6 +328,7 @@ def folders(base):
     ("hardware_stream", {}),
     ("history_stream", {}),
     ("long_query_alerts", {"limit_us": 1000}),
+    ("scan_hourly_stream", {}),
 ])
 def test_streams_read_tables_that_are_folders(spark, base, folders, name, options):
     want = getattr(jobs, name)(spark, base, **options)
