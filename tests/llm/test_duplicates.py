@@ -248,6 +248,37 @@ def test_hot_seed_makes_linear_rows(spark):
     assert found.agg(F.min("n_words")).first()[0] >= 60
 
 
+def test_changed_passages_are_found_though_each_seed_is_in_another_text(spark):
+    """Made-up texts: two share 60 words but for every twelfth, and others quote each run between."""
+    rng = random.Random(13)
+    texts = []
+    for _ in range(12):
+        shared = _words(rng, 60)
+        changed = [w if i % 12 != 11 else "other" for i, w in enumerate(shared)]
+        texts += [_words(rng, 20) + part + _words(rng, 20) for part in (
+            shared, changed, *(shared[at:at + 11] for at in range(0, 60, 12) for _ in range(6)))]
+    covered = _covered(spark, texts)
+    assert {i for i, places in covered.items() if places} == {i for i in covered if i % 32 < 2}
+
+
+def test_each_document_with_a_shared_passage_has_a_row(passage_docs):
+    found = passages.held_passages(passage_docs).collect()
+    assert {r["doc_id"] for r in found} == {3, 11, 17, 23, 8, 40, 43, 44}
+    first = [r for r in found if r["doc_id"] == 3]
+    assert [(r["start_word"], r["n_words"]) for r in first] == [(60, 70)] and first[0]["other_id"] in (11, 17, 23)
+
+
+def test_texts_that_repeat_a_phrase_are_aligned_a_few_times(monkeypatch):
+    calls, align = [], passages.align_chain
+    monkeypatch.setattr(passages, "align_chain", lambda *a: calls.append(1) or align(*a))
+    left, right = np.tile(np.arange(8, dtype=np.uint32), 250), np.tile(np.arange(8, dtype=np.uint32), 25)
+    chains = [{"low": max(0, at - 64), "size": at + 64 - max(0, at - 64), "other_low": 36, "other_size": 128,
+               "at": [min(at, 64)], "other_at": [64]} for at in range(4, 2000, 8)]
+    found = passages.align_pair(left, right, chains)
+    assert {i for r in found for i in range(r["start_word"], r["start_word"] + r["n_words"])} == set(range(2000))
+    assert len(calls) <= 40
+
+
 def test_screen_for_passages_equals_exhaustive_search():
     rng = np.random.default_rng(12)
     rows, expected = [], []
