@@ -6,9 +6,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -60,6 +62,26 @@ def test_scores_do_not_depend_on_the_blocks_of_text(spark, monkeypatch):
     assert few == pytest.approx(many)
 
 
+def test_blocks_of_text_take_little_memory_and_disk():
+    """Made-up tokens, of which few are frequent."""
+    n, words = 400_000, 100_000
+    tokens = (np.random.default_rng(3).zipf(1.2, n) % words).astype(np.int32)
+    packed = class_model.pack(tokens)
+    assert (class_model.unpack(packed) == tokens).all()
+    assert len(pa.Codec("lz4").compress(packed)) < 0.9 * len(pa.Codec("lz4").compress(tokens.tobytes()))
+    before, classes = np.roll(tokens, 1), np.arange(words) % (class_model.CLASSES + 1) - 1
+    tracemalloc.start()
+    cells, counts = class_model.context_cells(before, tokens, classes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * n
+    want = Counter()
+    for a, b in zip(before.tolist(), tokens.tolist()):
+        want.update(word * 2 * class_model.CLASSES + classes[other] + shift for word, other, shift in (
+            (b, a, 0), (a, b, class_model.CLASSES)) if classes[other] >= 0)
+    assert dict(zip(cells.tolist(), counts.tolist())) == want and (np.diff(cells) > 0).all()
+
+
 def test_exchange_separates_word_sets():
     table = np.zeros((20, 20))
     table[::2, ::2] = table[1::2, 1::2] = 5
