@@ -82,6 +82,37 @@ def test_blocks_of_text_take_little_memory_and_disk():
     assert dict(zip(cells.tolist(), counts.tolist())) == want and (np.diff(cells) > 0).all()
 
 
+def test_blocks_and_buckets_exchange_few_rows():
+    """Made-up tokens and word hashes, in two blocks that share half of their words."""
+    rng, blocks, buckets = np.random.default_rng(5), [], 4
+    for block in (7, 3):
+        tokens = rng.integers(0, 1000, 5000).astype(np.int32)
+        blocks.append({"block": block, "held_out": [False], "sizes": [len(tokens)], "tokens": class_model.pack(tokens),
+                       "keys": (np.arange(1000) + 100 * block - 800).tolist(), "counts": np.bincount(tokens, minlength=1000).tolist()})
+    kinds = [("block", pa.int64()), ("held_out", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int32())), ("tokens", pa.binary()),
+             ("keys", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32()))]
+    named = np.arange(-500, 900), rng.integers(0, class_model.CLASSES, 1400)
+    rows = pa.Table.from_batches(class_model._contexts(named, buckets)(iter([pa.RecordBatch.from_pylist(blocks, pa.schema(kinds))])))
+    assert rows.num_rows == 2 * buckets
+    chances = rng.random((2 * class_model.CLASSES, class_model.CLASSES))
+    *found, last = class_model._choose(chances)(iter(rows.sort_by("bucket").combine_chunks().to_batches(max_chunksize=3)))
+    total, entries = Counter(), {}
+    for b in blocks:
+        total.update(dict(zip(b["keys"], b["counts"])))
+    for batch in found:
+        for r in batch.to_pylist():
+            columns = (class_model.unpack(r[c], kind).tolist() for c, kind in class_model._ENTRIES.items())
+            entries |= {(r["block"], place): rest for place, *rest in zip(*columns)}
+    shared = set(blocks[0]["keys"]) & set(blocks[1]["keys"])
+    classes = {}
+    for b in blocks:
+        for place, key in enumerate(b["keys"]):
+            group, n, first = entries.pop((b["block"], place))
+            assert (n, first) == (total[key], b["block"] == 3 or key not in shared)
+            assert classes.setdefault(key, group) == group
+    assert not entries and sum(last.to_pylist()[0]["table"]) > 0
+
+
 def test_exchange_separates_word_sets():
     table = np.zeros((20, 20))
     table[::2, ::2] = table[1::2, 1::2] = 5
